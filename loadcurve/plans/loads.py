@@ -141,6 +141,28 @@ def load_api_run(
     return spark.read.schema(schema).parquet(path)
 
 
+def apply_api_runs(spark: SparkSession, data_dir: str, store: TableStore, dataset: str) -> DataFrame:
+    """Apply every API run of a dataset to the store's table, one run at a time in ``run_id`` order.
+
+    Each run is loaded as :func:`load_api_run` does; a full-refresh run
+    replaces the table with its batch (a failed run changes nothing). Every
+    run publishes its own table version.
+    """
+    use_utc(spark)
+    runs = tables.fetch_runs(spark, data_dir).where((F.col("dataset") == dataset) & (F.col("source") == "api"))
+    pages = tables.feed_pages(spark, data_dir)
+    table, schema = DATASET_TABLES[dataset], DATASET_SCHEMAS[dataset]
+    for run_id, refresh in runs.select("run_id", F.coalesce("full_refresh", F.lit(False))).orderBy("run_id").collect():
+        current = store.read_or_empty(table, schema)
+        batch, failed = api_run_batch(pages, runs, run_id, dataset)
+        if refresh:
+            result = current.where(failed).unionByName(batch.where(~failed))
+        else:
+            result = apply_batch(current, batch, dataset, failed)
+        store.publish(table, result)
+    return store.read_or_empty(table, schema)
+
+
 def load_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the latest temperature API run to the stored temperatures past the high-water mark."""
     use_utc(spark)
