@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.session import ship_package
+
 RIDGE = 1e-8
 
 
@@ -53,6 +55,7 @@ def fit_per_group(rows: DataFrame, group: str, features: Sequence[str], target:
             results.append([row[group], int(row["n_train"]), *beta.tolist()])
         return pd.DataFrame(results, columns=[group, "n_train", *[f"b_{n}" for n in names]])
 
+    ship_package(rows.sparkSession)
     return stats.groupBy(group).applyInPandas(solve, out_schema)
 
 

@@ -41,3 +41,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_dir(spark)}/loadcurve/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers (as ``--py-files`` does).
+
+    Needed where Python runs on the executors (a Python data source, pandas
+    functions) and the package is not installed on the cluster nodes.
+    """
+    import os
+    import zipfile
+
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="loadcurve-pyfiles-"), "loadcurve.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
