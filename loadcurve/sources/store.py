@@ -111,7 +111,8 @@ class TableStore:
         """Overwrite the CSV snapshot folder ``<root>/snapshots/<name>``.
 
         One header line, no index column, instants written in UTC as
-        ``yyyy-MM-dd HH:mm:ss+00:00``, NULL as an empty field.
+        ``yyyy-MM-dd HH:mm:ss+00:00``, NULL as an empty field, text with its
+        surrounding spaces kept.
         """
         path = f"{self.root}/snapshots/{name}"
         write_csv_snapshot(df, path)
@@ -129,6 +130,8 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -140,6 +143,8 @@ def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> D
         .option("header", True)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
