@@ -62,3 +62,23 @@ def trailing_day_window(df: DataFrame, ts: str, value: str) -> DataFrame:
         F.count(F.lit(1)).over(frame).alias("n_24h"),
     )
     return windowed.where(F.col("_bucket") == F.col("_own")).drop("_own", "_us", "_bucket")
+
+
+def same_key_lags(df: DataFrame, keys: list[str], ts: str, value: str, lags: dict[str, int]) -> DataFrame:
+    """Add, per row, ``value`` of the row with the same ``keys`` exactly ``hours`` earlier, for each lag.
+
+    ``df`` must be unique on ``keys + [ts]``. Instead of one self-join per
+    lag, every row is emitted once at its own instant and once at each
+    instant it serves as a lag for; a single aggregate per (keys, instant)
+    then collects the row's own value and its lags. One shuffle in total, and
+    no key can be skewed because every group holds at most ``1 + len(lags)``
+    rows.
+    """
+    targets = [F.struct(F.lit(0).alias("k"), F.col(ts).alias("at"))]
+    for i, hours in enumerate(lags.values(), start=1):
+        targets.append(F.struct(F.lit(i).alias("k"), (F.col(ts) + F.make_dt_interval(F.lit(0), F.lit(hours))).alias("at")))
+    emitted = df.select(*keys, value, F.explode(F.array(*targets)).alias("_x"))
+    aggs = [F.max((F.col("_x.k") == 0).cast("int")).alias("_own"), F.max(F.when(F.col("_x.k") == 0, F.col(value))).alias(value)]
+    aggs += [F.max(F.when(F.col("_x.k") == i, F.col(value))).alias(name) for i, name in enumerate(lags, start=1)]
+    grouped = emitted.groupBy(*keys, F.col("_x.at").alias(ts)).agg(*aggs)
+    return grouped.where(F.col("_own") == 1).select(ts, *keys, value, *lags)

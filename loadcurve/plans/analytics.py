@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions import day_of_week, half_hour, is_on_grid, public_holiday_flag
 from loadcurve.functions.dates import SLOT_SECONDS
 from loadcurve.operators.calendar import calendar_by_day
-from loadcurve.operators.timeseries import neighbours, trailing_day_window
+from loadcurve.operators.timeseries import neighbours, same_key_lags, trailing_day_window
 from loadcurve.plans.calendars import build_calendar
 from loadcurve.plans.common import DATA_YEARS, deduped_temperatures, profile_series
 from loadcurve.plans.features import all_profile_features
@@ -254,22 +254,13 @@ def approx_profile_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 def lagged_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sub-profile reading with the same profile's coefficient 24 hours and 168 hours earlier.
 
-    Two equi-joins on ``(sous_profil, instant)``, a key that is unique after
-    de-duplication, so a large profile spreads over all tasks.
+    One aggregate keyed by (profile, instant) collects a reading and the
+    readings it serves as lags for (see :func:`same_key_lags`), so a large
+    profile spreads over all tasks and there is a single shuffle.
     """
     series = _profiles(spark, data_dir).select("timestamp", "sous_profil", "cp")
-
-    def shifted(hours: int, name: str) -> DataFrame:
-        return series.select(
-            (F.col("timestamp") + F.make_dt_interval(F.lit(0), F.lit(hours))).alias("timestamp"),
-            "sous_profil",
-            F.col("cp").alias(name),
-        )
-
-    return (
-        series.join(shifted(24, "cp_lag_1d"), ["timestamp", "sous_profil"], "left")
-        .join(shifted(168, "cp_lag_7d"), ["timestamp", "sous_profil"], "left")
-        .select("timestamp", "sous_profil", "cp", "cp_lag_1d", "cp_lag_7d")
+    return same_key_lags(series, ["sous_profil"], "timestamp", "cp", {"cp_lag_1d": 24, "cp_lag_7d": 168}).select(
+        "timestamp", "sous_profil", "cp", "cp_lag_1d", "cp_lag_7d"
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions import clean_profile, is_on_grid, nearest_slot, parse_instant
 from loadcurve.operators.quantiles import exact_median
 from loadcurve.plans.common import job_store, parsed_coefficients, parsed_temperatures, profile_series
-from loadcurve.session import use_utc
+from loadcurve.session import checkpoint_dir, use_utc
 from loadcurve.sources import tables
 
 LATE_AFTER_DAYS = 14
@@ -119,7 +119,14 @@ def coefficient_outliers(spark: SparkSession, data_dir: str, factor: float = 10.
 
     Flagged rows are also written to the ``coefficient_quarantine`` table.
     """
-    series = profile_series(spark, data_dir).where(F.col("sous_profil").isNotNull() & F.col("cp").isNotNull())
+    checkpoint_dir(spark)
+    # The series feeds several passes of the median and the final flagging;
+    # a reliable checkpoint in the shared folder computes it once.
+    series = (
+        profile_series(spark, data_dir)
+        .where(F.col("sous_profil").isNotNull() & F.col("cp").isNotNull())
+        .checkpoint(eager=True)
+    )
     medians = exact_median(series, ["sous_profil"], "cp").select(
         "sous_profil", F.col("median").alias("profile_median")
     )
