@@ -1,6 +1,7 @@
 """Column expressions used by the jobs."""
 
 from loadcurve.functions.dates import (
+    current_year,
     date_to_midnight,
     day_of_week,
     day_of_year,
@@ -16,6 +17,7 @@ from loadcurve.functions.profiles import clean_profile, strip_text
 
 __all__ = [
     "clean_profile",
+    "current_year",
     "date_to_midnight",
     "day_of_week",
     "day_of_year",

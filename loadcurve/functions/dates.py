@@ -58,3 +58,8 @@ def nearest_slot(ts: Column | str) -> Column:
 def local_wall_clock(ts: Column | str, tz: str) -> Column:
     """Wall-clock time of a UTC instant in ``tz``, as a timestamp to take parts from."""
     return F.from_utc_timestamp(_c(ts), tz)
+
+
+def current_year() -> Column:
+    """The calendar year of the session's current date."""
+    return F.year(F.current_date())

@@ -13,6 +13,13 @@ from loadcurve.sources.store import TableStore
 DATA_YEARS = (2023, 2024)
 
 
+def this_year(spark: SparkSession) -> tuple[int]:
+    """The year of the session's current date, for a daily run that builds this year's calendar."""
+    from loadcurve.functions import current_year
+
+    return (spark.range(1).select(current_year()).head()[0],)
+
+
 def job_store(spark: SparkSession, job: str) -> TableStore:
     """A fresh table store for one run of a job, under the shared checkpoint folder."""
     return TableStore(spark, work_dir(spark, job))

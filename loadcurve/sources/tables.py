@@ -71,3 +71,14 @@ def school_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 def public_holiday_rules(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "public_holiday_rules")
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite", **options: str) -> None:
+    """Write a table to a JDBC database, in parallel from every partition.
+
+    ``mode="overwrite"`` replaces the table (with ``truncate=true`` the table
+    definition is kept), ``"append"`` inserts. JDBC has no merge: an upsert is
+    computed in Spark (:func:`loadcurve.operators.incremental.upsert_lookback`)
+    and written to a staging table, then swapped in by the database.
+    """
+    df.write.format("jdbc").option("url", url).option("dbtable", table).options(**options).mode(mode).save()
