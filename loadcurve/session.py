@@ -50,8 +50,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers (as ``--py-files`` does).
 
     Needed where Python runs on the executors (a Python data source, pandas
-    functions) and the package is not installed on the cluster nodes.
+    functions) and the package is not installed on the cluster nodes. The
+    archive is written to the shared checkpoint folder and added from there.
     """
+    import io
     import os
     import zipfile
 
@@ -59,12 +61,17 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="loadcurve-pyfiles-"), "loadcurve.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    target = f"{work_dir(spark, 'pyfiles')}/loadcurve.zip"
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    stream = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).create(jvm_path, True)
+    stream.write(bytearray(buffer.getvalue()))
+    stream.close()
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(key)
