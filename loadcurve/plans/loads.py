@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions import parse_instant
 from loadcurve.operators import incremental as inc
-from loadcurve.operators import records as rec
 from loadcurve.operators.dedup import first_arrival
 from loadcurve.operators.features import model_inputs as build_model_inputs
 from loadcurve.plans.calendars import build_calendar, publish_holidays
