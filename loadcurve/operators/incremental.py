@@ -15,9 +15,11 @@ rewrite per run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.operators.prefix import running_max_before
+
 LOOKBACK_DAYS = 7
 
 
@@ -86,25 +88,18 @@ def run_marks(
     it is a full refresh or the mark before it is NULL.
 
     Returns ``run_id, mark_before, replaces``. Per-run maxima are a partial +
-    final aggregate; the running maximum is a window over one row per run.
+    final aggregate; the running maximum is a two-level scan over one row per
+    run (see :func:`loadcurve.operators.prefix.running_max_before`).
     """
     maxima = batches.groupBy("run_id").agg(F.max(col).alias("_run_max"))
-    order = Window.orderBy("run_id")
     flagged = runs.select("run_id", F.coalesce("full_refresh", F.lit(False)).alias("_refresh")).join(
         maxima, "run_id", "left"
     )
-    flagged = flagged.withColumn(
-        "_segment", F.sum(F.col("_refresh").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    before = F.max("_run_max").over(
-        Window.partitionBy("_segment").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    start = initial_mark if initial_mark is not None else F.lit(None).cast("timestamp")
-    mark_before = F.when(F.col("_segment") == 0, F.greatest(before, start)).otherwise(before)
-    return (
-        flagged.withColumn("mark_before", mark_before)
-        .withColumn("replaces", F.col("_refresh") | F.col("mark_before").isNull())
-        .select("run_id", "mark_before", "replaces")
+    marked = running_max_before(flagged, "run_id", "_run_max", "_refresh", initial_mark)
+    return marked.select(
+        "run_id",
+        F.col("max_before").alias("mark_before"),
+        (F.col("_refresh") | F.col("max_before").isNull()).alias("replaces"),
     )
 
 
