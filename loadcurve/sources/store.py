@@ -88,10 +88,16 @@ class TableStore:
     def publish(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version; it becomes current when the write commits.
 
-        An empty frame still writes a version with the declared schema.
+        An empty frame still writes a version with the declared schema. With
+        ``partition_by`` the rows are first rebalanced on those columns, so
+        each task writes few partition folders (no tasks x partitions small
+        files) while adaptive execution splits a large partition over
+        several tasks.
         """
         numbers = self._version_numbers(table)
         path = self.version_dir(table, (numbers[-1] + 1) if numbers else 1)
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
