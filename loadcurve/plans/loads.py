@@ -132,34 +132,64 @@ def load_api_run(
         run_id = latest_run_id(runs, dataset, "api")
     table = DATASET_TABLES[dataset]
     schema = DATASET_SCHEMAS[dataset]
-    if current is None:
-        current = store.read_or_empty(table, schema)
     batch, failed = api_run_batch(tables.feed_pages(spark, data_dir), runs, run_id, dataset)
-    path = store.publish(table, apply_batch(current, batch, dataset, failed))
+    if current is None:
+        path = apply_run_to_store(store, dataset, batch, failed)
+    else:
+        path = store.publish(table, apply_batch(current, batch, dataset, failed))
     store.snapshot_csv(f"{table}_batch", batch.where(~failed))
     return spark.read.schema(schema).parquet(path)
 
 
+def _append_to_store(store: TableStore, batch: DataFrame, failed: Column) -> str:
+    """Load a temperature batch into the store's own table, writing only what it adds.
+
+    A failed run writes nothing; a table without a mark is replaced by the
+    batch; otherwise only the rows past the mark are appended.
+    """
+    spark = store.spark
+    stored = store.read("temperatures", TEMPERATURES)
+    mark = None if stored is None else stored.select(F.max("timestamp")).head()[0]
+    if spark.range(1).select(failed).head()[0]:
+        return store.current_version("temperatures") or store.publish(
+            "temperatures", spark.createDataFrame([], TEMPERATURES)
+        )
+    if mark is None:
+        return store.publish("temperatures", batch)
+    return store.append("temperatures", batch.where(F.col("timestamp") > F.lit(mark)))
+
+
+def apply_run_to_store(
+    store: TableStore, dataset: str, batch: DataFrame, failed: Column, full_refresh: bool = False
+) -> str:
+    """Apply one run's cleaned batch to the store's own table; returns the current version.
+
+    A failed run changes nothing. A full refresh replaces the table with the
+    batch. Otherwise temperatures append the rows past the mark (only those
+    rows are written) and coefficients publish the look-back upsert.
+    """
+    table, schema = DATASET_TABLES[dataset], DATASET_SCHEMAS[dataset]
+    if full_refresh:
+        current = store.read_or_empty(table, schema)
+        return store.publish(table, current.where(failed).unionByName(batch.where(~failed)))
+    if dataset == "temperature":
+        return _append_to_store(store, batch, failed)
+    return store.publish(table, apply_batch(store.read_or_empty(table, schema), batch, dataset, failed))
+
+
 def apply_api_runs(spark: SparkSession, data_dir: str, store: TableStore, dataset: str) -> DataFrame:
     """Apply every API run of a dataset to the store's table, one run at a time in ``run_id`` order.
 
     Each run is loaded as :func:`load_api_run` does; a full-refresh run
-    replaces the table with its batch (a failed run changes nothing). Every
-    run publishes its own table version.
+    replaces the table with its batch (a failed run changes nothing).
     """
     use_utc(spark)
     runs = tables.fetch_runs(spark, data_dir).where((F.col("dataset") == dataset) & (F.col("source") == "api"))
     pages = tables.feed_pages(spark, data_dir)
-    table, schema = DATASET_TABLES[dataset], DATASET_SCHEMAS[dataset]
     for run_id, refresh in runs.select("run_id", F.coalesce("full_refresh", F.lit(False))).orderBy("run_id").collect():
-        current = store.read_or_empty(table, schema)
         batch, failed = api_run_batch(pages, runs, run_id, dataset)
-        if refresh:
-            result = current.where(failed).unionByName(batch.where(~failed))
-        else:
-            result = apply_batch(current, batch, dataset, failed)
-        store.publish(table, result)
-    return store.read_or_empty(table, schema)
+        apply_run_to_store(store, dataset, batch, failed, refresh)
+    return store.read_or_empty(DATASET_TABLES[dataset], DATASET_SCHEMAS[dataset])
 
 
 def load_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,18 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def append(self, table: str, df: DataFrame) -> str:
+        """Add rows to the current version of an append-only table (a new version if absent).
+
+        The new files are committed by Spark's job commit; a stopped job adds
+        nothing. Only the appended rows are written, whatever the table size.
+        """
+        path = self.current_version(table)
+        if path is None:
+            return self.publish(table, df)
+        df.write.mode("append").parquet(path)
+        return path
+
     def drop(self, table: str) -> None:
         """Make the table absent by publishing a tombstone version."""
         if not self._version_numbers(table):

@@ -6,8 +6,8 @@ the run's start plus ``run_timeout``, or when the stream has drained. Ready
 runs are applied strictly in ``run_id`` order, each exactly as the batch load
 of that run (page scan, failure on a broken page, first record per instant,
 bootstrap, then append past the mark or seven-day look-back upsert; a full
-refresh replaces the table). Each run publishes a new table version
-atomically and is then recorded in the run ledger, which a restart reads to
+refresh replaces the table). Each run is committed (a new table
+version, or appended files for temperatures) and then recorded in the run ledger, which a restart reads to
 skip runs already applied; re-applying the last run after a stop between
 those two writes changes nothing, because a load of the same run is
 idempotent.
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.operators.dedup import first_arrival
-from loadcurve.plans.loads import DATASET_SCHEMAS, DATASET_TABLES, api_run_batch, apply_batch
+from loadcurve.plans.loads import DATASET_SCHEMAS, DATASET_TABLES, api_run_batch, apply_run_to_store
 from loadcurve.session import use_utc, work_dir
 from loadcurve.sources import tables
 from loadcurve.sources.store import TableStore
@@ -81,14 +81,9 @@ class PageStreamLoader:
         return [(r[0], r[1]) for r in ready if r[0] not in done]
 
     def apply_run(self, run_id: int, full_refresh: bool) -> None:
-        current = self.store.read_or_empty(self.table, self.schema)
         pages = self.landed_pages().drop("_batch_id")
         batch, failed = api_run_batch(pages, self.runs, run_id, self.dataset)
-        if full_refresh:
-            result = current.where(failed).unionByName(batch.where(~failed))
-        else:
-            result = apply_batch(current, batch, self.dataset, failed)
-        self.store.publish(self.table, result)
+        apply_run_to_store(self.store, self.dataset, batch, failed, full_refresh)
         self.spark.createDataFrame([(run_id,)], "run_id long").write.mode("append").parquet(self.ledger)
 
     def apply_ready(self, drained: bool) -> None:
