@@ -47,6 +47,7 @@ def test_full_refresh_drops_sources_and_replaces_features(spark, data_root, scra
 def test_failed_run_leaves_the_table_unchanged(spark, scratch):
     store = TableStore(spark, scratch)
     current = spark.createDataFrame([(None, 1.0, 1.0)], TEMPERATURES)
+    # Made-up pages: one good page, then a busy server's HTML error.
     pages = spark.createDataFrame(
         [(1, 5, 0, 200, '{"results": [{"horodate": "2024-01-01T00:00:00Z"}]}'), (2, 5, 1, 503, "<html>busy</html>")],
         "page_id long, run_id long, page_no int, http_status int, body string",
