@@ -79,10 +79,12 @@ def school_holiday_calendar(periods: DataFrame, years: Sequence[int]) -> DataFra
 def public_holiday_calendar(rules: DataFrame, years: Sequence[int]) -> DataFrame:
     """One row per (year, rule): fixed month and day, or Easter Sunday plus an offset.
 
-    Years are generated on the rule rows (no join); Easter is column arithmetic.
+    Years are generated on the rule rows (no join); Easter is column
+    arithmetic. A fixed date that does not exist in a year (29 February) gives
+    no row for that year.
     """
     per_year = rules.withColumn("_year", F.explode(F.array(*[F.lit(int(y)) for y in years])))
-    fixed = F.make_date(F.col("_year"), F.col("month"), F.col("day"))
+    fixed = F.try_to_date(F.format_string("%04d-%02d-%02d", "_year", "month", "day"), "yyyy-MM-dd")
     movable = F.date_add(easter_sunday("_year"), F.col("easter_offset"))
     date = F.when(F.col("month").isNotNull() & F.col("day").isNotNull(), fixed).otherwise(movable)
     return per_year.select(

@@ -104,3 +104,9 @@ def test_by_day_merges_flags_and_sorts_names(spark):
     assert len(row) == 1
     r = row[0]
     assert (r.fr_holiday, r.is_public_holiday, r.names) == ("101", True, ["Alpha", "New Year", "Zeta"])
+
+
+def test_missing_fixed_date_gives_no_row(spark):
+    rules = spark.createDataFrame([("Leap day", 2, 29, None)], RULE_SCHEMA)
+    got = sorted(r.date for r in cal.public_holiday_calendar(rules, [2023, 2024]).collect())
+    assert got == [D(2024, 2, 29)]
