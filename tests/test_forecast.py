@@ -26,3 +26,33 @@ def test_fit_matches_numpy_and_predicts_held_out_rows(spark):
         assert np.allclose(got, exact, atol=1e-6)
         assert np.allclose(got, [b0, b1, b2], atol=0.01)
         assert model[g].n_train == 400
+
+
+def test_held_out_days_are_predicted_better_than_last_week(spark):
+    import datetime as dt
+
+    from loadcurve.plans.forecast import train_and_score
+
+    rng = np.random.default_rng(5)
+    rows = []
+    start = dt.datetime(2024, 1, 1)
+    for profile in ("A", "B"):
+        for i in range(60 * 4):
+            ts = start + dt.timedelta(hours=6 * i)
+            trl = float(rng.uniform(-2, 20))
+            lag1, lag7 = float(rng.uniform(1, 3)), float(rng.uniform(1, 3))
+            school, public = float(rng.integers(0, 2)), 0.0
+            # Made-up load that depends on temperature and the previous day.
+            cp = 0.5 + 0.05 * trl + 0.6 * lag1 + 0.1 * school + float(rng.normal(0, 0.01))
+            rows.append((profile, ts, ts.date(), cp, trl, lag1, lag7, school, public))
+    df = spark.createDataFrame(
+        rows,
+        "sous_profil string, timestamp timestamp, day date, cp double, trl double, cp_lag_1d double, "
+        "cp_lag_7d double, school_holiday double, public_holiday double",
+    )
+    scores = {r.sous_profil: r for r in train_and_score(df, holdout_days=10).collect()}
+    for profile in ("A", "B"):
+        r = scores[profile]
+        assert r.n_test == 40 and r.n_train == 200
+        assert r.rmse < 0.02 and r.skill > 0.9
+        assert abs(r.b_trl - 0.05) < 0.005 and abs(r.b_cp_lag_1d - 0.6) < 0.01

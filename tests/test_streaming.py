@@ -65,3 +65,44 @@ def test_page_stream_equals_batch_runs_across_restart(spark, data_root, scratch)
             streamed = stream_page_loads(spark, source, runs, store, dataset, checkpoint)
         batch = apply_api_runs(spark, data_dir, TableStore(spark, os.path.join(scratch, f"batch-{dataset}")), dataset)
         assert diff_rows(_rows(streamed), _rows(batch)) == []
+
+
+def test_daily_windows_drop_records_later_than_the_watermark(spark, scratch):
+    from loadcurve.streaming.common import parquet_stream, run_to_end
+    from loadcurve.streaming.records import daily_temperature_windows
+
+    schema = "record_id long, horodate string, temperature_realisee_lissee_degc double, temperature_normale_lissee_degc double"
+
+    def day(d, h, v):
+        return (d * 100 + h, f"2024-01-{d:02d}T{h:02d}:00:00+00:00", v, 0.0)
+
+    # Made-up readings in three deliveries: days 1-5; days 6-10 with one more
+    # reading for day 5 (within two days of lateness); then one reading for
+    # day 2, which arrives after day 2 was already emitted.
+    deliveries = {
+        "a": [day(d, h, float(d)) for d in range(1, 6) for h in (0, 12)],
+        "b": [day(d, h, float(d)) for d in range(6, 11) for h in (0, 12)] + [day(5, 6, 8.0)],
+        "c": [day(2, 6, 100.0)],
+    }
+    source = os.path.join(scratch, "records")
+    os.makedirs(os.path.join(source, "all"))
+    for sub, rows in deliveries.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(source, sub))
+        for name in os.listdir(os.path.join(source, sub)):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(source, sub, name), os.path.join(source, "all", f"{sub}-{name}"))
+    stream = parquet_stream(spark, os.path.join(source, "all"), max_files_per_trigger=1)
+    query = (
+        daily_temperature_windows(stream, "2 days")
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", os.path.join(scratch, "out"))
+        .option("checkpointLocation", os.path.join(scratch, "ckpt"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+    got = {r.window_start.day: (r.trl_mean, r.n_readings) for r in spark.read.parquet(os.path.join(scratch, "out")).collect()}
+    assert got[2] == (2.0, 2)  # the late reading for day 2 is dropped
+    assert got[5] == (6.0, 3)  # the reading for day 5 arrived in time
+    assert set(got) == set(range(1, 8))  # days 8 to 10 are still open at the watermark
