@@ -2,7 +2,8 @@
 
 Temperatures are append-only past the high-water mark; coefficients are
 upserted over a seven-day look-back; the holiday calendar is always replaced.
-Every table write publishes a new version atomically (see
+Replacements and upserts publish a new table version atomically; loads into a
+store's own temperatures table append only the new rows (see
 :class:`loadcurve.sources.store.TableStore`).
 """
 

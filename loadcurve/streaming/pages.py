@@ -1,14 +1,15 @@
 """Keep the temperatures or coefficients table current from landed API pages, one run at a time.
 
-Every micro-batch of pages is appended to a landing folder. An API run is
-ready once the stream's event time (the latest ``fetched_at`` seen) is past
-the run's start plus ``run_timeout``, or when the stream has drained. Ready
-runs are applied strictly in ``run_id`` order, each exactly as the batch load
-of that run (page scan, failure on a broken page, first record per instant,
-bootstrap, then append past the mark or seven-day look-back upsert; a full
-refresh replaces the table). Each run is committed (a new table
-version, or appended files for temperatures) and then recorded in the run ledger, which a restart reads to
-skip runs already applied; re-applying the last run after a stop between
+Every micro-batch of pages is appended to a landing folder partitioned by
+run. An API run is ready once the stream's event time (the latest
+``fetched_at`` seen) is past the run's start plus ``run_timeout``, or when the
+stream has drained. Ready runs are applied strictly in ``run_id`` order, each
+exactly as the batch load of that run (page scan, failure on a broken page,
+first record per instant, bootstrap, then append past the mark or seven-day
+look-back upsert; a full refresh replaces the table), reading only that run's
+landed pages. Each run is committed (a new table version, or appended files
+for temperatures) and then recorded in the run ledger, which a restart reads
+to skip runs already applied; re-applying the last run after a stop between
 those two writes changes nothing, because a load of the same run is
 idempotent.
 """
@@ -48,15 +49,17 @@ class PageStreamLoader:
         self.timeout = run_timeout_hours
         self.landing = f"{store.root}/landed_pages/{dataset}"
         self.ledger = f"{store.root}/run_ledger/{dataset}"
+        self._event_time = None
 
     # -- state ---------------------------------------------------------------
     def _exists(self, path: str) -> bool:
         return self.store._exists(path)
 
-    def landed_pages(self) -> DataFrame:
-        """Pages landed so far; a page landed twice by a replayed micro-batch counts once."""
-        pages = self.spark.read.parquet(self.landing)
-        return first_arrival(pages, ["page_id"], ["page_id"], [c for c in pages.columns if c != "page_id"])
+    def landed_pages(self, run_id: int) -> DataFrame:
+        """The landed pages of one run; a page landed twice by a replayed micro-batch counts once."""
+        pages = self.spark.read.parquet(self.landing).where(F.col("run_id") == F.lit(run_id))
+        values = [c for c in pages.columns if c not in ("page_id", "_batch_id")]
+        return first_arrival(pages, ["page_id"], ["page_id"], values)
 
     def applied_runs(self) -> set[int]:
         if not self._exists(self.ledger):
@@ -65,7 +68,16 @@ class PageStreamLoader:
 
     # -- steps ---------------------------------------------------------------
     def land(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch_id", F.lit(batch_id)).write.mode("append").parquet(self.landing)
+        """Append a micro-batch of pages to the landing folder and advance the event time."""
+        batch = batch.persist()
+        batch.withColumn("_batch_id", F.lit(batch_id)).write.mode("append").partitionBy("run_id").parquet(self.landing)
+        latest = batch.select(F.max("fetched_at")).head()[0]
+        batch.unpersist()
+        if self._event_time is None:
+            # After a restart, the event time is read back once from the landing folder.
+            self._event_time = self.spark.read.parquet(self.landing).select(F.max("fetched_at")).head()[0]
+        if latest is not None and (self._event_time is None or latest > self._event_time):
+            self._event_time = latest
 
     def ready_runs(self, drained: bool) -> list[tuple[int, bool]]:
         """``(run_id, full_refresh)`` of runs ready to apply and not applied yet, in run order."""
@@ -73,15 +85,16 @@ class PageStreamLoader:
             return []
         runs = self.runs
         if not drained:
-            event_time = self.landed_pages().select(F.max("fetched_at")).scalar()
+            if self._event_time is None:
+                return []
             deadline = F.col("started_at") + F.make_dt_interval(F.lit(0), F.lit(self.timeout))
-            runs = runs.where(deadline <= event_time)
+            runs = runs.where(deadline <= F.lit(self._event_time))
         done = self.applied_runs()
         ready = runs.select("run_id", F.coalesce("full_refresh", F.lit(False))).orderBy("run_id").collect()
         return [(r[0], r[1]) for r in ready if r[0] not in done]
 
     def apply_run(self, run_id: int, full_refresh: bool) -> None:
-        pages = self.landed_pages().drop("_batch_id")
+        pages = self.landed_pages(run_id)
         batch, failed = api_run_batch(pages, self.runs, run_id, self.dataset)
         apply_run_to_store(self.store, self.dataset, batch, failed, full_refresh)
         self.spark.createDataFrame([(run_id,)], "run_id long").write.mode("append").parquet(self.ledger)
