@@ -172,6 +172,29 @@ def profile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_stats_frame(profile_series(spark, data_dir))
 
 
+def profile_daily_energy_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each half-hour's share of its sub-profile's daily coefficient total: the normalised daily shape.
+
+    Input: the per-profile series with instant, profile and coefficient set.
+    ``share`` is the coefficient over the day's total for that profile; it is
+    NULL when the total is zero. The day total is a partial + final
+    aggregate joined back on (profile, day), so a large profile spreads over
+    all tasks instead of forming one window partition.
+    """
+    series = _profiles(spark, data_dir).where(F.col("cp").isNotNull()).withColumn("day", F.to_date("timestamp"))
+    totals = series.groupBy("sous_profil", "day").agg(F.sum("cp").alias("day_total"), F.count(F.lit(1)).alias("n_slots"))
+    return series.join(totals, ["sous_profil", "day"]).select(
+        "sous_profil",
+        "day",
+        "timestamp",
+        half_hour("timestamp").alias("half_hour"),
+        "cp",
+        "day_total",
+        "n_slots",
+        _safe_div(F.col("cp"), F.col("day_total")).alias("share"),
+    )
+
+
 def typical_load_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean coefficient per sub-profile, day of week and half-hour: the typical week."""
     series = _profiles(spark, data_dir).where(F.col("cp").isNotNull())
