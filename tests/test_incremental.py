@@ -28,11 +28,16 @@ def test_append_past_the_mark(spark):
     assert _rows(inc.append_after_high_water(out, batch)) == _rows(out)
 
 
+def _as_coefficients(df):
+    return df.select("timestamp", F.lit("P").alias("sous_profil"), F.col("trl").alias("cp"))
+
+
 def test_bootstrap_replaces_a_table_without_marks(spark):
     batch = spark.createDataFrame([(T(2024, 1, 1), 1.0, 1.0), (None, 2.0, 2.0)], TEMP)
     for stored in (spark.createDataFrame([], TEMP), spark.createDataFrame([(None, 5.0, 5.0)], TEMP)):
         assert _rows(inc.append_after_high_water(stored, batch)) == _rows(batch)
-        assert _rows(inc.upsert_lookback(stored.select("timestamp", F.lit("P").alias("sous_profil"), F.col("trl").alias("cp")), batch.select("timestamp", F.lit("P").alias("sous_profil"), F.col("trl").alias("cp")))) == _rows(batch.select("timestamp", F.lit("P").alias("sous_profil"), F.col("trl").alias("cp")))
+        merged = inc.upsert_lookback(_as_coefficients(stored), _as_coefficients(batch))
+        assert _rows(merged) == _rows(_as_coefficients(batch))
 
 
 def test_lookback_upsert(spark):

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from loadcurve.operators.prefix import running_max_before
 
 
@@ -24,7 +26,7 @@ def test_bucketed_scan_matches_loop(spark):
         ]
         rng.shuffle(rows)
         df = spark.createDataFrame(rows, "o long, v long, r boolean")
-        init = None if initial is None else __import__("pyspark.sql.functions", fromlist=["lit"]).lit(initial)
+        init = None if initial is None else F.lit(initial)
         got = {r.o: r.max_before for r in running_max_before(df, "o", "v", "r", init, rows_per_bucket=per_bucket).collect()}
         want = _loop(rows, initial)
         # A reset row's own mark is irrelevant (it replaces); compare the others.

@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loadcurve.plans.analytics import profile_daily_totals
@@ -19,8 +20,8 @@ def _rows(df):
 
 
 def _split(spark, df, order, folder, parts):
-    """Write ``df`` as ``parts`` Parquet files of consecutive ``order`` ranges, first part only."""
-    bounds = df.select(F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order)).alias("_part"), *df.columns)
+    """Write ``df`` as ``parts`` Parquet folders of consecutive ``order`` ranges."""
+    bounds = df.select(F.ntile(parts).over(Window.orderBy(order)).alias("_part"), *df.columns)
     for i in range(1, parts + 1):
         bounds.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
     return [os.path.join(folder, f"part{i}") for i in range(1, parts + 1)]
