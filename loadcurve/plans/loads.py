@@ -134,11 +134,16 @@ def load_api_run(
     table = DATASET_TABLES[dataset]
     schema = DATASET_SCHEMAS[dataset]
     batch, failed = api_run_batch(tables.feed_pages(spark, data_dir), runs, run_id, dataset)
+    # The flag is settled once, and the batch (bounded by the page budget) is
+    # kept for the table write and the snapshot instead of being rebuilt.
+    failed = F.lit(bool(spark.range(1).select(failed).head()[0]))
+    batch = batch.persist()
     if current is None:
         path = apply_run_to_store(store, dataset, batch, failed)
     else:
         path = store.publish(table, apply_batch(current, batch, dataset, failed))
     store.snapshot_csv(f"{table}_batch", batch.where(~failed))
+    batch.unpersist()
     return spark.read.schema(schema).parquet(path)
 
 
