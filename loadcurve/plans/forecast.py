@@ -15,7 +15,10 @@ from loadcurve.plans.calendars import build_calendar
 from loadcurve.plans.common import DATA_YEARS, deduped_temperatures
 from loadcurve.session import checkpoint_dir
 
-FEATURES = ("trl", "cp_lag_1d", "cp_lag_7d", "school_holiday", "public_holiday")
+# Model inputs: temperature, the same slot a day and a week earlier (the
+# profile's training mean where that reading is missing, with an indicator),
+# and the two holiday flags.
+FEATURES = ("trl", "lag_1d", "has_lag_1d", "lag_7d", "has_lag_7d", "school_holiday", "public_holiday")
 HOLDOUT_DAYS = 28
 OUTLIER_FACTOR = 10.0
 
@@ -49,28 +52,51 @@ def without_outliers(rows: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFra
     Sentinel values (such as 9999.0) would otherwise dominate a least-squares fit.
     """
     medians = exact_median(rows, ["sous_profil"], "cp").select("sous_profil", F.col("median").alias("_median"))
-    ok = F.lit(True)
-    for c in ("cp", "cp_lag_1d", "cp_lag_7d"):
-        ok = ok & (F.col(c) >= 0) & (F.col(c) <= F.lit(factor) * F.col("_median"))
+
+    def plausible(c: str) -> F.Column:
+        return (F.col(c) >= 0) & (F.col(c) <= F.lit(factor) * F.col("_median"))
+
+    ok = plausible("cp")
+    for c in ("cp_lag_1d", "cp_lag_7d"):
+        ok = ok & (F.col(c).isNull() | plausible(c))
     return rows.join(medians, "sous_profil").where(ok).drop("_median")
 
 
+def with_model_inputs(rows: DataFrame, means: DataFrame) -> DataFrame:
+    """Fill missing lags with the profile's training mean and flag which lags were present."""
+    out = rows.join(means, "sous_profil")
+    for lag, raw in (("lag_1d", "cp_lag_1d"), ("lag_7d", "cp_lag_7d")):
+        out = out.withColumn(lag, F.coalesce(raw, "_mean")).withColumn(f"has_{lag}", F.col(raw).isNotNull().cast("double"))
+    return out
+
+
 def train_and_score(rows: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Fit on all days but the last ``holdout_days``, score those held-out days per profile.
+    """Fit on all days but the last ones, score those held-out days per profile.
 
-    Reports the held-out RMSE and MAE, the RMSE of the same slot one week
-    earlier (a seasonal naive forecast) and the skill against it.
+    The held-out days are the last ``holdout_days``, but at most a fifth of
+    the days the rows span (at least one), so short histories still train.
+    Reports the held-out RMSE and MAE, the RMSE of a naive forecast (the same
+    slot a week earlier, else a day earlier, else the profile mean) and the
+    skill against it.
     """
     last_day = rows.select(F.max("day")).scalar()
-    first_test = F.date_sub(last_day, holdout_days - 1)
+    first_day = rows.select(F.min("day")).scalar()
+    span = F.datediff(last_day, first_day) + 1
+    test_days = F.least(F.lit(holdout_days), F.greatest(F.lit(1), F.floor(span / 5).cast("int")))
+    first_test = F.date_sub(last_day, test_days - 1)
     train = rows.where(F.col("day") < first_test)
     test = rows.where(F.col("day") >= first_test)
-    model = fit_per_group(train, "sous_profil", FEATURES, "cp")
-    scored = test.join(model, "sous_profil").select(
-        "sous_profil", "cp", "cp_lag_7d", predict(test, model, "sous_profil", FEATURES).alias("pred")
+    means = train.groupBy("sous_profil").agg(F.avg("cp").alias("_mean"))
+    model = fit_per_group(with_model_inputs(train, means), "sous_profil", FEATURES, "cp")
+    prepared = with_model_inputs(test, means)
+    scored = prepared.join(model, "sous_profil").select(
+        "sous_profil",
+        "cp",
+        F.coalesce("cp_lag_7d", "cp_lag_1d", "_mean").alias("_naive"),
+        predict(prepared, model, "sous_profil", FEATURES).alias("pred"),
     ).where(F.col("pred").isNotNull() & F.col("cp").isNotNull())
     err = F.col("pred") - F.col("cp")
-    naive = F.col("cp_lag_7d") - F.col("cp")
+    naive = F.col("_naive") - F.col("cp")
     metrics = scored.groupBy("sous_profil").agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sqrt(F.avg(err * err)).alias("rmse"),

@@ -16,8 +16,7 @@ def test_fit_matches_numpy_and_predicts_held_out_rows(spark):
         y = b0 + b1 * x1 + b2 * x2 + rng.normal(0, 0.01, 400)
         rows += [(g, float(a), float(b), float(c)) for a, b, c in zip(x1, x2, y)]
     df = spark.createDataFrame(rows, "g string, x1 double, x2 double, y double")
-    train = df.limit(10**9)
-    model = {r.g: r for r in fit_per_group(train, "g", ["x1", "x2"], "y").collect()}
+    model = {r.g: r for r in fit_per_group(df, "g", ["x1", "x2"], "y").collect()}
     for g, (b0, b1, b2) in truth.items():
         data = np.array([(a, b, c) for k, a, b, c in rows if k == g])
         design = np.column_stack([np.ones(len(data)), data[:, 0], data[:, 1]])
@@ -31,6 +30,8 @@ def test_fit_matches_numpy_and_predicts_held_out_rows(spark):
 def test_held_out_days_are_predicted_better_than_last_week(spark):
     import datetime as dt
 
+    from pyspark.sql import functions as F
+
     from loadcurve.plans.forecast import train_and_score
 
     rng = np.random.default_rng(5)
@@ -55,4 +56,8 @@ def test_held_out_days_are_predicted_better_than_last_week(spark):
         r = scores[profile]
         assert r.n_test == 40 and r.n_train == 200
         assert r.rmse < 0.02 and r.skill > 0.9
-        assert abs(r.b_trl - 0.05) < 0.005 and abs(r.b_cp_lag_1d - 0.6) < 0.01
+        assert abs(r.b_trl - 0.05) < 0.005 and abs(r.b_lag_1d - 0.6) < 0.01
+    # Without any week-old readings the model still trains on what is there.
+    sparse = df.withColumn("cp_lag_7d", F.lit(None).cast("double"))
+    scores = {r.sous_profil: r for r in train_and_score(sparse, holdout_days=10).collect()}
+    assert all(scores[p].n_test == 40 and scores[p].rmse < 0.02 for p in ("A", "B"))
