@@ -348,7 +348,8 @@ def _publish_replay(spark: SparkSession, job: str, dataset: str, table: DataFram
     name = DATASET_TABLES[dataset]
     path = store.publish(name, table)
     # Runs are marked completed only after the table that contains them committed.
-    store.publish("run_ledger", runs.select("run_id", F.lit("completed").alias("status"), F.current_timestamp().alias("applied_at")))
+    ledger = runs.select("run_id", F.lit("completed").alias("status"), F.current_timestamp().alias("applied_at"))
+    store.publish("run_ledger", ledger)
     return spark.read.schema(DATASET_SCHEMAS[dataset]).parquet(path)
 
 

@@ -35,7 +35,8 @@ class TableStore:
     def _fs(self, path: str):
         return self._path(path).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _exists(self, path: str) -> bool:
+    def path_exists(self, path: str) -> bool:
+        """Whether a file or folder exists on the store's file system."""
         return bool(self._fs(path).exists(self._path(path)))
 
     def _touch(self, path: str) -> None:
@@ -43,7 +44,7 @@ class TableStore:
 
     def _version_numbers(self, table: str) -> list[int]:
         folder = self.table_dir(table)
-        if not self._exists(folder):
+        if not self.path_exists(folder):
             return []
         numbers = []
         for status in self._fs(folder).listStatus(self._path(folder)):
@@ -63,8 +64,8 @@ class TableStore:
         """Folder of the newest committed version, or None if absent or dropped."""
         for number in reversed(self._version_numbers(table)):
             path = self.version_dir(table, number)
-            if self._exists(f"{path}/{SUCCESS}"):
-                return None if self._exists(f"{path}/{DROPPED}") else path
+            if self.path_exists(f"{path}/{SUCCESS}"):
+                return None if self.path_exists(f"{path}/{DROPPED}") else path
         return None
 
     # -- API ---------------------------------------------------------------

@@ -52,9 +52,6 @@ class PageStreamLoader:
         self._event_time = None
 
     # -- state ---------------------------------------------------------------
-    def _exists(self, path: str) -> bool:
-        return self.store._exists(path)
-
     def landed_pages(self, run_id: int) -> DataFrame:
         """The landed pages of one run; a page landed twice by a replayed micro-batch counts once."""
         pages = self.spark.read.parquet(self.landing).where(F.col("run_id") == F.lit(run_id))
@@ -62,7 +59,7 @@ class PageStreamLoader:
         return first_arrival(pages, ["page_id"], ["page_id"], values)
 
     def applied_runs(self) -> set[int]:
-        if not self._exists(self.ledger):
+        if not self.store.path_exists(self.ledger):
             return set()
         return {r[0] for r in self.spark.read.parquet(self.ledger).select("run_id").distinct().collect()}
 
@@ -81,7 +78,7 @@ class PageStreamLoader:
 
     def ready_runs(self, drained: bool) -> list[tuple[int, bool]]:
         """``(run_id, full_refresh)`` of runs ready to apply and not applied yet, in run order."""
-        if not self._exists(self.landing):
+        if not self.store.path_exists(self.landing):
             return []
         runs = self.runs
         if not drained:
