@@ -64,9 +64,8 @@ def running_max_before(
     summary = summary.withColumn(
         "_key", F.sum(has_reset).over(buckets.rowsBetween(Window.unboundedPreceding, 0))
     ).withColumn("_contrib", F.when(F.col("_resets") > 0, F.col("_last._m")).otherwise(F.col("_head_max")))
-    summary = summary.withColumn(
-        "_state", F.max("_contrib").over(Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
-    )
+    same_state = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    summary = summary.withColumn("_state", F.max("_contrib").over(same_state))
     carry = F.lag("_state").over(buckets)
     resets_before = F.coalesce(F.lag("_key").over(buckets), F.lit(0))
     summary = summary.select(

@@ -76,9 +76,11 @@ def same_key_lags(df: DataFrame, keys: list[str], ts: str, value: str, lags: dic
     """
     targets = [F.struct(F.lit(0).alias("k"), F.col(ts).alias("at"))]
     for i, hours in enumerate(lags.values(), start=1):
-        targets.append(F.struct(F.lit(i).alias("k"), (F.col(ts) + F.make_dt_interval(F.lit(0), F.lit(hours))).alias("at")))
+        later = F.col(ts) + F.make_dt_interval(F.lit(0), F.lit(hours))
+        targets.append(F.struct(F.lit(i).alias("k"), later.alias("at")))
     emitted = df.select(*keys, value, F.explode(F.array(*targets)).alias("_x"))
-    aggs = [F.max((F.col("_x.k") == 0).cast("int")).alias("_own"), F.max(F.when(F.col("_x.k") == 0, F.col(value))).alias(value)]
+    own = F.col("_x.k") == 0
+    aggs = [F.max(own.cast("int")).alias("_own"), F.max(F.when(own, F.col(value))).alias(value)]
     aggs += [F.max(F.when(F.col("_x.k") == i, F.col(value))).alias(name) for i, name in enumerate(lags, start=1)]
     grouped = emitted.groupBy(*keys, F.col("_x.at").alias(ts)).agg(*aggs)
     return grouped.where(F.col("_own") == 1).select(ts, *keys, value, *lags)

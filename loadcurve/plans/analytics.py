@@ -131,7 +131,9 @@ def interpolate_temperature_gaps(spark: SparkSession, data_dir: str) -> DataFram
     lo, hi = known.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).head()
     if lo is None:
         return known.select(F.col("timestamp").alias("slot"), "trl", F.lit(False).alias("filled"))
-    grid = spark.range((hi - lo) // step + 1).select(F.timestamp_micros(F.lit(lo) + F.col("id") * step).alias("timestamp"))
+    grid = spark.range((hi - lo) // step + 1).select(
+        F.timestamp_micros(F.lit(lo) + F.col("id") * step).alias("timestamp")
+    )
     slots = grid.join(known, "timestamp", "left")
     linked = neighbours(slots, "timestamp", F.col("trl"), F.col("trl").isNotNull())
     t, t0, t1 = (F.unix_micros(c) for c in ("timestamp", "_prev.t", "_next.t"))
@@ -182,7 +184,9 @@ def profile_daily_energy_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     all tasks instead of forming one window partition.
     """
     series = _profiles(spark, data_dir).where(F.col("cp").isNotNull()).withColumn("day", F.to_date("timestamp"))
-    totals = series.groupBy("sous_profil", "day").agg(F.sum("cp").alias("day_total"), F.count(F.lit(1)).alias("n_slots"))
+    totals = series.groupBy("sous_profil", "day").agg(
+        F.sum("cp").alias("day_total"), F.count(F.lit(1)).alias("n_slots")
+    )
     return series.join(totals, ["sous_profil", "day"]).select(
         "sous_profil",
         "day",

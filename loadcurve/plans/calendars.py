@@ -82,7 +82,8 @@ def slot_grid(spark: SparkSession, years: Sequence[int]) -> DataFrame:
     start = int(datetime(min(years), 1, 1, tzinfo=timezone.utc).timestamp()) * 1_000_000
     end = int(datetime(max(years) + 1, 1, 1, tzinfo=timezone.utc).timestamp()) * 1_000_000
     step = SLOT_SECONDS * 1_000_000
-    return spark.range((end - start) // step).select(F.timestamp_micros(F.lit(start) + F.col("id") * step).alias("slot"))
+    slot = F.timestamp_micros(F.lit(start) + F.col("id") * step)
+    return spark.range((end - start) // step).select(slot.alias("slot"))
 
 
 def calendar_slots(spark: SparkSession, data_dir: str, years: Sequence[int] = DATA_YEARS) -> DataFrame:

@@ -66,7 +66,8 @@ def with_model_inputs(rows: DataFrame, means: DataFrame) -> DataFrame:
     """Fill missing lags with the profile's training mean and flag which lags were present."""
     out = rows.join(means, "sous_profil")
     for lag, raw in (("lag_1d", "cp_lag_1d"), ("lag_7d", "cp_lag_7d")):
-        out = out.withColumn(lag, F.coalesce(raw, "_mean")).withColumn(f"has_{lag}", F.col(raw).isNotNull().cast("double"))
+        out = out.withColumn(lag, F.coalesce(raw, "_mean"))
+        out = out.withColumn(f"has_{lag}", F.col(raw).isNotNull().cast("double"))
     return out
 
 

@@ -324,7 +324,8 @@ def csv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a header CSV snapshot of the stored coefficients and read it back with its schema."""
     use_utc(spark)
     store = job_store(spark, "csv_snapshot")
-    path = store.snapshot_csv("coefficients", tables.coefficient_store(spark, data_dir).select(*COEFFICIENTS.fieldNames()))
+    stored = tables.coefficient_store(spark, data_dir).select(*COEFFICIENTS.fieldNames())
+    path = store.snapshot_csv("coefficients", stored)
     return read_csv_snapshot(spark, path, COEFFICIENTS)
 
 

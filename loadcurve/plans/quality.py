@@ -29,7 +29,8 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export run: records, unparseable instants, distinct instants kept, and late records."""
     use_utc(spark)
     runs = tables.fetch_runs(spark, data_dir).where(F.col("source") == "export")
-    records = _export_records(spark, data_dir).join(runs.select("run_id", "dataset", "started_at"), ["run_id", "dataset"])
+    run_info = runs.select("run_id", "dataset", "started_at")
+    records = _export_records(spark, data_dir).join(run_info, ["run_id", "dataset"])
     late_before = F.col("started_at") - F.make_dt_interval(F.lit(LATE_AFTER_DAYS))
     # First per (run, instant), then per run: the distinct count is two
     # partial + final aggregates, and a hot instant is combined map-side.
