@@ -36,3 +36,30 @@ def test_profile_jobs_have_no_python(spark, data_root):
     for job in (ingest.dedup_coefficients_by_profile, analytics.lagged_load_features, analytics.profile_stats):
         plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
         assert "EvalPython" not in plan
+
+
+def test_dedup_combines_each_key_before_the_shuffle(spark):
+    from loadcurve.operators.dedup import first_arrival
+
+    # One key holds a third of the rows; the plan reduces it per task before the exchange.
+    rows = [(None if i % 3 == 0 else i, i, float(i)) for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, arrival long, v double")
+    plan = _plan(first_arrival(df, ["k"], ["arrival"], ["v"]))
+    exchange = plan.index("Exchange hashpartitioning")
+    assert "partial_min_by" in plan[exchange:]
+
+
+def test_instant_join_is_split_into_inner_and_anti_joins(spark):
+    import datetime as dt
+
+    from loadcurve.operators.features import join_coefficients
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        t = spark.createDataFrame([(dt.datetime(2024, 1, 1), 1.0, 2.0), (None, 1.0, 2.0)], "timestamp timestamp, trl double, tnl double")
+        c = spark.createDataFrame([(dt.datetime(2024, 1, 1), "P", 1.0)], "timestamp timestamp, sous_profil string, cp double")
+        plan = _plan(join_coefficients(t, c))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Inner" in plan and "LeftAnti" in plan
+    assert "LeftOuter" not in plan
