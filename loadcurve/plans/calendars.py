@@ -58,7 +58,11 @@ def calendar_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holiday_days_per_zone(spark: SparkSession, data_dir: str, years: Sequence[int] = DATA_YEARS) -> DataFrame:
-    """Per year and zone: school-holiday days, public-holiday days and days that are both."""
+    """Per year and zone: school-holiday days, public-holiday days and days that are both.
+
+    Every (year, zone) of the requested years gets a row, with zeros for a
+    year without holiday dates.
+    """
     by_day = cal.calendar_by_day(build_calendar(spark, data_dir, years))
     zones = F.array(
         *[
@@ -67,11 +71,19 @@ def holiday_days_per_zone(spark: SparkSession, data_dir: str, years: Sequence[in
         ]
     )
     per_zone = by_day.select(F.year("date").alias("year"), "is_public_holiday", F.explode(zones).alias("z"))
-    return per_zone.groupBy("year", F.col("z.zone").alias("zone")).agg(
+    counts = per_zone.groupBy("year", F.col("z.zone").alias("zone")).agg(
         F.count_if(F.col("z.flag")).alias("school_days"),
         F.count_if(F.col("is_public_holiday")).alias("public_days"),
         F.count_if(F.col("z.flag") & F.col("is_public_holiday")).alias("both_days"),
     )
+    grid = spark.range(1).select(
+        F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("year"),
+    ).select("year", F.explode(F.array(*[F.lit(z) for z in cal.ZONES])).alias("zone"))
+    return grid.join(counts, ["year", "zone"], "left").select(
+        "year",
+        "zone",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("school_days", "public_days", "both_days")],
+    )
 
 
 def slot_grid(spark: SparkSession, years: Sequence[int]) -> DataFrame:

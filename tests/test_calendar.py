@@ -110,3 +110,13 @@ def test_missing_fixed_date_gives_no_row(spark):
     rules = spark.createDataFrame([("Leap day", 2, 29, None)], RULE_SCHEMA)
     got = sorted(r.date for r in cal.public_holiday_calendar(rules, [2023, 2024]).collect())
     assert got == [D(2024, 2, 29)]
+
+
+def test_days_per_zone_has_a_row_for_every_year_and_zone(spark, data_root):
+    import os
+
+    from loadcurve.plans.calendars import holiday_days_per_zone
+
+    rows = holiday_days_per_zone(spark, os.path.join(data_root, "sf0.001"), years=(2024, 2031)).collect()
+    assert sorted((r.year, r.zone) for r in rows) == [(y, z) for y in (2024, 2031) for z in "ABC"]
+    assert all(r.school_days == 0 for r in rows if r.year == 2031)
