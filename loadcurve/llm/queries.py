@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadcurve.llm import packing, token_files
+from loadcurve.llm import decontamination, licenses, packing, quality, secret_scan, token_files
 from loadcurve.session import work_dir
 
 
@@ -28,3 +29,42 @@ def token_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document, tokenized, in sequences of 2048 ids."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License names and notices of every document."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document and the verdict of the rule table."""
+    measured = quality.apply_rules(_table(spark, data_dir, "documents"))
+    base = ("n_words", "repeat_ratio")
+    return measured.select(
+        "doc_id", *(f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        F.arrays_overlap("quality.failed", F.array(*map(F.lit, base))).alias("base_failed"), "quality.kept", "quality.failed")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    found = decontamination.find_benchmark_text(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("found.hits", F.lit(0).cast("bigint"), lambda n, hit: n + hit["end"] - hit["start"])
+    return found.select(
+        "doc_id", "found.n_words", n_hit.alias("n_hit"), F.size("found.items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+        F.size("found.near_items").cast("bigint").alias("n_near_items"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document by kind and place."""
+    found = secret_scan.scan_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    formats = secret_scan.KINDS[:-1]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, formats),
+        F.sha2(secret_scan.span_text("secrets", formats), 256).alias("base_sha256"),
+        secret_scan.span_text("secrets").alias("spans"), count("value"),
+        F.array_max("secrets.guesses").alias("log10_guesses"))
