@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcurve.llm import decontamination, licenses, packing, quality, secret_scan, token_files
+from loadcurve.llm import decontamination, lattice, licenses, near_duplicates, packing, quality, secret_scan, token_files
 from loadcurve.session import work_dir
 
 
@@ -68,3 +68,16 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secret_scan.span_text("secrets", formats), 256).alias("base_sha256"),
         secret_scan.span_text("secrets").alias("spans"), count("value"),
         F.array_max("secrets.guesses").alias("log10_guesses"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class and number of links of every document."""
+    found = near_duplicates.near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc.doc_id", "class_id", "n_links")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a subword model that a tenth of them is held out from."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
+    return lattice.score_documents(docs.withColumn("held_out", held_out), _tokenizer("piece_bpe_32k.model"))
