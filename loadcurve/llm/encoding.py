@@ -33,12 +33,12 @@ class WordEncoder:
     ordinary text.
     """
 
-    def __init__(self, path: str, kept: int = 500_000):
+    def __init__(self, path: str, kept: int = 800_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.kept = kept
-        self.known: dict[str, bytes] = {}  # ids of " word"
-        self.starts: dict[str, bytes] = {}  # ids of a text's or line's first word
+        self.known: dict[str, bytes] = {}  # ids of " word", and of "\\nword" at a line's start
+        self.starts: dict[str, bytes] = {}  # ids of a word without a space before it
         characters = _byte_characters()
         self.characters = characters
         self.mark = characters[ord("\n")]
@@ -78,21 +78,19 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> None:
         """Add the ids of ``words``, each after a space, to the known ones."""
         known, starts = self.known, self.starts
-        lines = [w.split("\n") for w in words if "\n" in w and w.strip() == w and not _DOUBLE_SPACE.search(w)]
-        others = {w for w in words if "\n" not in w}.union(x[0] for x in lines).difference(known)
+        lines = {w for w in words if w[:1] == "\n"}
+        others = words - lines
         marked = [w for w in others if _PLAIN_MARKED.fullmatch(w)]
         plain = list({w for w in others if _PLAIN.fullmatch(w)}.union(w[:-1] for w in marked).difference(known))
         known.update(zip(plain, self._plain(plain, self.lead), strict=True))
-        self._learn_starts({"\n", ".", ","}.union(*(x[1:] for x in lines)))
+        self._learn_starts({"\n", "", ".", ","}.union(w[1:] for w in lines))
         known.update((w, known[w[:-1]] + starts[w[-1]]) for w in marked)
+        known.update((w, starts["\n"] + starts[w[1:]]) for w in lines)
         known.update((w, self._ids(" " + w)) for w in others if w not in known)
-        for first, *rest in lines:
-            known["\n".join([first, *rest])] = known[first] + b"".join(starts["\n"] + starts[w] for w in rest)
-        known.update((w, self._ids(" " + w)) for w in words if w not in known)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [_BETWEEN_WORDS.split(t) if _DOUBLE_SPACE.search(t) else t.split(" ") for t in texts]
+        split = [_BETWEEN_WORDS.split(t) if _DOUBLE_SPACE.search(t) else t.replace("\n", " \n").split(" ") for t in texts]
         firsts = [words.pop(0) for words in split]
         known, starts = self.known, self.starts
         before = len(known), len(starts)
