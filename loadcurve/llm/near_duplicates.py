@@ -28,14 +28,17 @@ BANDS, BAND_ROWS = 24, 6
 #: A pair is dropped when its posterior probability of reaching the threshold is below this.
 TOLERANCE = 1e-6
 #: MinHash values compared between two prunings; nodes of a neighbourhood compared in one task; nodes per task otherwise.
-STEP, BLOCK, CELL_ROWS = 16, 256, 1000
+STEP, BLOCK, CELL_ROWS = 16, 256, 500
 _TEXT_SLICE = 1 << 20
 
 
 def shingles(texts: pa.Array, width: int = WIDTH) -> list[np.ndarray]:
     """The sorted set of shingle hashes of each text; shorter texts are one shingle, empty ones have none."""
-    hashes, first = windows(*hash_words(*text_bytes(texts)), width)
-    return [np.unique(hashes[a:b]) for a, b in zip(first, first[1:], strict=False)]
+    out = []
+    for i, j in slices(np.diff(text_bytes(texts)[1]).tolist(), _TEXT_SLICE):
+        hashes, first = windows(*hash_words(*text_bytes(texts[i:j])), width)
+        out += [np.unique(hashes[a:b]) for a, b in zip(first, first[1:], strict=False)]
+    return out
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
