@@ -124,7 +124,8 @@ def load_api_run(
     """Load one API run of a dataset into ``store`` and snapshot its cleaned batch as CSV.
 
     ``current`` is the table before the load (the store's own table when
-    omitted, empty when absent). A failed run leaves it unchanged. Loading the
+    omitted, empty when absent). A failed run leaves it unchanged; a temperature run
+    that asks for a full refresh replaces it. Loading the
     same run again changes nothing.
     """
     use_utc(spark)
@@ -138,13 +139,16 @@ def load_api_run(
     # kept for the table write and the snapshot instead of being rebuilt.
     failed = F.lit(bool(spark.range(1).select(failed).head()[0]))
     batch = batch.persist()
+    refresh = dataset == "temperature" and bool(runs.where(F.col("run_id") == F.lit(run_id)).agg(F.max("full_refresh")).head()[0])
     if current is None:
-        path = apply_run_to_store(store, dataset, batch, failed)
+        apply_run_to_store(store, dataset, batch, failed, refresh)
+    elif refresh:
+        store.publish(table, current.select(*schema.fieldNames()).where(failed).unionByName(batch.where(~failed)))
     else:
-        path = store.publish(table, apply_batch(current, batch, dataset, failed))
+        store.publish(table, apply_batch(current, batch, dataset, failed))
     store.snapshot_csv(f"{table}_batch", batch.where(~failed))
     batch.unpersist()
-    return spark.read.schema(schema).parquet(path)
+    return store.read_or_empty(table, schema)
 
 
 def _append_to_store(store: TableStore, batch: DataFrame, failed: Column) -> str:

@@ -13,11 +13,16 @@ disk) through the session's Hadoop configuration. One writer per table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUCCESS = "_SUCCESS"
 DROPPED = "_DROPPED"
+# Behind a version's folder name: the folder of rows appended to it.
+ADDED = ".added"
 VERSION_PREFIX = "v="
 
 
@@ -49,7 +54,7 @@ class TableStore:
         numbers = []
         for status in self._fs(folder).listStatus(self._path(folder)):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(VERSION_PREFIX):
+            if status.isDirectory() and name.startswith(VERSION_PREFIX) and not name.endswith(ADDED):
                 numbers.append(int(name[len(VERSION_PREFIX) :]))
         return sorted(numbers)
 
@@ -80,7 +85,15 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(path, *self._additions(path))
+
+    def _additions(self, version: str) -> list[str]:
+        """Folders of the appends to a version that were committed as a whole."""
+        folder = self._path(f"{version}{ADDED}")
+        if not self._fs(version).exists(folder):
+            return []
+        found = [str(status.getPath()) for status in self._fs(version).listStatus(folder)]
+        return sorted(path for path in found if self.path_exists(f"{path}/{SUCCESS}"))
 
     def read_or_empty(self, table: str, schema: T.StructType) -> DataFrame:
         df = self.read(table, schema)
@@ -108,13 +121,14 @@ class TableStore:
     def append(self, table: str, df: DataFrame) -> str:
         """Add rows to the current version of an append-only table (a new version if absent).
 
-        The new files are committed by Spark's job commit; a stopped job adds
-        nothing. Only the appended rows are written, whatever the table size.
+        Every append writes a folder of its own, which readers see only once
+        Spark has committed the whole job: a stopped append adds nothing. Only
+        the appended rows are written, whatever the table size.
         """
         path = self.current_version(table)
         if path is None:
             return self.publish(table, df)
-        df.write.mode("append").parquet(path)
+        df.write.parquet(f"{path}{ADDED}/{uuid.uuid4().hex}")
         return path
 
     def drop(self, table: str) -> None:
@@ -138,6 +152,8 @@ class TableStore:
         return path
 
 
+# Stands for quoted empty text while a snapshot is parsed.
+EMPTY_TEXT = "\x01"
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
 
 
@@ -149,6 +165,7 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -156,8 +173,12 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a snapshot back with its declared schema, so values round-trip exactly."""
-    return (
+    """Read a snapshot back with its declared schema, so values round-trip exactly.
+
+    An empty field is NULL and a quoted empty field is empty text; quoted text
+    may hold quotes and line breaks.
+    """
+    read = (
         spark.read.schema(schema)
         .option("header", True)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
@@ -165,5 +186,12 @@ def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> D
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
+        .option("emptyValue", EMPTY_TEXT)
+        .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return read.select(*(
+        F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in texts else F.col(c) for c in read.columns
+    ))

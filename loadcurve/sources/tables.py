@@ -53,6 +53,10 @@ def fetch_runs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "fetch_runs")
 
 
+def fetch_completions(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "fetch_completions")
+
+
 def feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_pages")
 

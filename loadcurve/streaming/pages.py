@@ -1,9 +1,10 @@
 """Keep the temperatures or coefficients table current from landed API pages, one run at a time.
 
 Every micro-batch of pages is appended to a landing folder partitioned by
-run. An API run is ready once the stream's event time (the latest
-``fetched_at`` seen) is past the run's start plus ``run_timeout``, or when the
-stream has drained. Ready runs are applied strictly in ``run_id`` order, each
+run. An API run is complete once as many of its pages have landed as its entry in
+the completions table says; neither time nor the end of the stream completes it.
+Complete runs are applied in ``run_id`` order, and an incomplete one holds back all
+later ones. Each is applied
 exactly as the batch load of that run (page scan, failure on a broken page,
 first record per instant, bootstrap, then append past the mark or seven-day
 look-back upsert; a full refresh replaces the table), reading only that run's
@@ -26,8 +27,6 @@ from loadcurve.sources import tables
 from loadcurve.sources.store import TableStore
 from loadcurve.streaming.common import parquet_stream, run_to_end
 
-RUN_TIMEOUT_HOURS = 12
-
 
 class PageStreamLoader:
     """State and steps of one page-stream load of a dataset into a store."""
@@ -36,9 +35,9 @@ class PageStreamLoader:
         self,
         spark: SparkSession,
         runs: DataFrame,
+        completions: DataFrame,
         store: TableStore,
         dataset: str,
-        run_timeout_hours: int = RUN_TIMEOUT_HOURS,
     ):
         self.spark = spark
         self.runs = runs.where((F.col("dataset") == dataset) & (F.col("source") == "api"))
@@ -46,10 +45,9 @@ class PageStreamLoader:
         self.dataset = dataset
         self.table = DATASET_TABLES[dataset]
         self.schema = DATASET_SCHEMAS[dataset]
-        self.timeout = run_timeout_hours
+        self.completions = completions.groupBy("run_id").agg(F.max("page_count").alias("page_count"))
         self.landing = f"{store.root}/landed_pages/{dataset}"
         self.ledger = f"{store.root}/run_ledger/{dataset}"
-        self._event_time = None
 
     # -- state ---------------------------------------------------------------
     def landed_pages(self, run_id: int) -> DataFrame:
@@ -58,37 +56,30 @@ class PageStreamLoader:
         values = [c for c in pages.columns if c not in ("page_id", "_batch_id")]
         return first_arrival(pages, ["page_id"], ["page_id"], values)
 
-    def applied_runs(self) -> set[int]:
+    def last_applied(self) -> int | None:
+        """The newest run in the ledger; runs are applied in order, so no earlier one is open."""
         if not self.store.path_exists(self.ledger):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(self.ledger).select("run_id").distinct().collect()}
+            return None
+        return self.spark.read.schema("run_id long").parquet(self.ledger).agg(F.max("run_id")).head()[0]
 
     # -- steps ---------------------------------------------------------------
     def land(self, batch: DataFrame, batch_id: int) -> None:
-        """Append a micro-batch of pages to the landing folder and advance the event time."""
-        batch = batch.persist()
+        """Append a micro-batch of pages to the landing folder."""
         batch.withColumn("_batch_id", F.lit(batch_id)).write.mode("append").partitionBy("run_id").parquet(self.landing)
-        latest = batch.select(F.max("fetched_at")).head()[0]
-        batch.unpersist()
-        if self._event_time is None:
-            # After a restart, the event time is read back once from the landing folder.
-            self._event_time = self.spark.read.parquet(self.landing).select(F.max("fetched_at")).head()[0]
-        if latest is not None and (self._event_time is None or latest > self._event_time):
-            self._event_time = latest
-
-    def ready_runs(self, drained: bool) -> list[tuple[int, bool]]:
-        """``(run_id, full_refresh)`` of runs ready to apply and not applied yet, in run order."""
-        if not self.store.path_exists(self.landing):
-            return []
-        runs = self.runs
-        if not drained:
-            if self._event_time is None:
-                return []
-            deadline = F.col("started_at") + F.make_dt_interval(F.lit(0), F.lit(self.timeout))
-            runs = runs.where(deadline <= F.lit(self._event_time))
-        done = self.applied_runs()
-        ready = runs.select("run_id", F.coalesce("full_refresh", F.lit(False))).orderBy("run_id").collect()
-        return [(r[0], r[1]) for r in ready if r[0] not in done]
+
+    def ready_runs(self) -> list[tuple[int, bool]]:
+        """``(run_id, full_refresh)`` of the complete runs before the first incomplete one, in run order."""
+        last = self.last_applied()
+        runs = self.runs if last is None else self.runs.where(F.col("run_id") > F.lit(last))
+        expected = runs.select("run_id", "full_refresh").join(self.completions, "run_id", "left")
+        landed = self.spark.read.schema("page_id long, run_id long").parquet(self.landing)
+        landed = landed.groupBy("run_id").agg(F.countDistinct("page_id").alias("landed"))
+        complete = F.coalesce(F.coalesce("landed", F.lit(0)) >= F.col("page_count"), F.lit(False))
+        state = expected.join(landed, "run_id", "left").select(
+            "run_id", F.coalesce("full_refresh", F.lit(False)).alias("full_refresh"), complete.alias("complete"))
+        blocked = state.where(~F.col("complete")).agg(F.min("run_id")).head()[0]
+        ready = state if blocked is None else state.where(F.col("run_id") < F.lit(blocked))
+        return [(r["run_id"], r["full_refresh"]) for r in ready.orderBy("run_id").collect()]
 
     def apply_run(self, run_id: int, full_refresh: bool) -> None:
         pages = self.landed_pages(run_id)
@@ -96,14 +87,11 @@ class PageStreamLoader:
         apply_run_to_store(self.store, self.dataset, batch, failed, full_refresh)
         self.spark.createDataFrame([(run_id,)], "run_id long").write.mode("append").parquet(self.ledger)
 
-    def apply_ready(self, drained: bool) -> None:
-        for run_id, full_refresh in self.ready_runs(drained):
-            self.apply_run(run_id, full_refresh)
-
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         use_utc(batch.sparkSession)
         self.land(batch, batch_id)
-        self.apply_ready(drained=False)
+        for run_id, full_refresh in self.ready_runs():
+            self.apply_run(run_id, full_refresh)
 
     def result(self) -> DataFrame:
         return self.store.read_or_empty(self.table, self.schema)
@@ -113,6 +101,7 @@ def stream_page_loads(
     spark: SparkSession,
     pages_path: str,
     runs: DataFrame,
+    completions: DataFrame,
     store: TableStore,
     dataset: str,
     checkpoint: str,
@@ -120,7 +109,7 @@ def stream_page_loads(
 ) -> DataFrame:
     """Run the page stream of a dataset until its source drains; return the final table."""
     use_utc(spark)
-    loader = PageStreamLoader(spark, runs, store, dataset)
+    loader = PageStreamLoader(spark, runs, completions, store, dataset)
     pages = parquet_stream(spark, pages_path, max_files_per_trigger)
     pages = pages.select([F.col(c).cast("timestamp") if c == "fetched_at" else F.col(c) for c in pages.columns])
     query = (
@@ -130,7 +119,6 @@ def stream_page_loads(
         .start()
     )
     run_to_end(query)
-    loader.apply_ready(drained=True)
     return loader.result()
 
 
@@ -141,6 +129,7 @@ def _stream_dataset(spark: SparkSession, data_dir: str, dataset: str) -> DataFra
         spark,
         tables.table_path(data_dir, "feed_pages"),
         tables.fetch_runs(spark, data_dir),
+        tables.fetch_completions(spark, data_dir),
         TableStore(spark, f"{root}/store"),
         dataset,
         f"{root}/checkpoint",

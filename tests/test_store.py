@@ -30,11 +30,27 @@ def test_uncommitted_version_is_invisible(spark, scratch):
     assert store.read("t").count() == 1
 
 
+def test_append_is_visible_as_a_whole_or_not_at_all(spark, scratch):
+    store = TableStore(spark, scratch)
+    row = spark.createDataFrame([(dt.datetime(2024, 1, 1), "P", 1.0)], COEFFICIENTS)
+    store.publish("t", row)
+    store.append("t", row)
+    assert store.read("t").count() == 2
+    # Files without a commit marker, as a stopped append leaves them.
+    row.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
+        os.path.join(scratch, "t", "v=0000000001.added", "stopped"))
+    assert store.read("t").count() == 2
+    store.publish("t", row)
+    assert store.read("t").count() == 1
+
+
 def test_csv_round_trip_is_exact(spark, scratch):
     rows = [
         (dt.datetime(2024, 1, 1, 0, 30), "R1_BASE", 1.234567890123),
         (None, None, None),
         (dt.datetime(2023, 12, 31, 23, 59, 59), " r1_base ", -0.000001),
+        (dt.datetime(2024, 1, 2), "", 0.5),
+        (dt.datetime(2024, 1, 3), 'a "b"\nc,d', 0.5),
         (dt.datetime(2024, 1, 1, 0, 30), "R1_BASE", 1.234567890123),
     ]
     df = spark.createDataFrame(rows, COEFFICIENTS)

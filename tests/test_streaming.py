@@ -52,6 +52,7 @@ def test_page_stream_equals_batch_runs_across_restart(spark, data_root, scratch)
     data_dir = os.path.join(data_root, "sf0.01")
     pages = tables.feed_pages(spark, data_dir)
     runs = tables.fetch_runs(spark, data_dir)
+    completions = tables.fetch_completions(spark, data_dir)
     parts = _split(spark, pages, "page_id", os.path.join(scratch, "parts"), 2)
     source = os.path.join(scratch, "source")
     os.makedirs(source)
@@ -63,11 +64,29 @@ def test_page_stream_equals_batch_runs_across_restart(spark, data_root, scratch)
                 target = os.path.join(source, f"{os.path.basename(part)}-{name}")
                 if name.endswith(".parquet") and not os.path.exists(target):
                     os.link(os.path.join(part, name), target)
-            streamed = stream_page_loads(spark, source, runs, store, dataset, checkpoint)
+            streamed = stream_page_loads(spark, source, runs, completions, store, dataset, checkpoint)
         batch = apply_api_runs(spark, data_dir, TableStore(spark, os.path.join(scratch, f"batch-{dataset}")), dataset)
         assert diff_rows(_rows(streamed), _rows(batch)) == []
 
 
+def test_pages_of_one_run_in_two_deliveries_with_a_restart(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.01")
+    runs, completions = tables.fetch_runs(spark, data_dir), tables.fetch_completions(spark, data_dir)
+    pages = tables.feed_pages(spark, data_dir)
+    for dataset in ("temperature", "coefficient"):
+        ids = [r[0] for r in runs.where(f"dataset = '{dataset}' and source = 'api'").select("run_id").orderBy("run_id").collect()]
+        first, last = pages.where(F.col("run_id") == ids[0]), pages.where(F.col("run_id") != ids[0])
+        # The first run's odd pages come last, so every later run has to wait for them.
+        deliveries = [first.where("page_id % 2 = 0"), last, first.where("page_id % 2 = 1")]
+        source, store = os.path.join(scratch, dataset), TableStore(spark, os.path.join(scratch, f"store-{dataset}"))
+        for number, part in enumerate(deliveries):
+            part.coalesce(1).write.mode("append").parquet(source)
+            got = stream_page_loads(spark, source, runs, completions, store, dataset, os.path.join(scratch, f"ckpt-{dataset}"))
+            assert number == 2 or got.count() == 0
+        batch = apply_api_runs(spark, data_dir, TableStore(spark, os.path.join(scratch, f"all-{dataset}")), dataset)
+        assert diff_rows(_rows(got), _rows(batch)) == []
+
+
 def test_daily_windows_drop_records_later_than_the_watermark(spark, scratch):
     from loadcurve.streaming.common import parquet_stream, run_to_end
     from loadcurve.streaming.records import daily_temperature_windows
