@@ -84,7 +84,7 @@ def pack(items: DataFrame, capacity: int, group_rows: int = GROUP_ROWS) -> DataF
     when one group is left or merging groups no longer fills sequences, so no task ever
     holds more than about ``group_rows`` underfull sequences.
     """
-    spark = items.sparkSession
+    names = items.columns
     bins = items.select(F.col("length").cast("bigint").alias("fill"), F.array(F.struct("*")).alias("members"))
     done = [bins.where(F.col("fill") >= capacity)]
     rest = bins.where(F.col("fill") < capacity)
@@ -98,7 +98,9 @@ def pack(items: DataFrame, capacity: int, group_rows: int = GROUP_ROWS) -> DataF
         cuts = np.concatenate([[0], np.cumsum([len(b) for b in placed])])
         members = group["members"].combine_chunks().take(pa.array(order))
         ends = np.concatenate([[0], np.cumsum(members.value_lengths().to_numpy())])
-        lists = pa.ListArray.from_arrays(pa.array(ends[cuts], pa.int32()), members.flatten())
+        flat = members.flatten()
+        rows = pa.StructArray.from_arrays([flat.field(i) for i in range(len(names))], names)  # with columns that may be NULL
+        lists = pa.ListArray.from_arrays(pa.array(ends[cuts], pa.int32()), rows)
         return pa.table({"fill": np.add.reduceat(fill[order], cuts[:-1]), "members": lists})
 
     rows, groups = rest.count(), None
@@ -118,7 +120,6 @@ def pack(items: DataFrame, capacity: int, group_rows: int = GROUP_ROWS) -> DataF
     sequences = done[0]
     for more in done[1:]:
         sequences = sequences.unionByName(more)
-    names = items.columns
 
     def unpack(batch: pa.RecordBatch) -> pa.Table:
         members = batch.column(1)
