@@ -200,7 +200,7 @@ def score_documents(docs: DataFrame, pieces_file: str, smoothing: float = 0.1) -
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), whole_text().alias("text"))
     counted = stored(count_words(docs), "word-counts")
-    total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
+    total, distinct, size = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1)), F.count("*")).first()
     model = train(counted, vocabulary(pieces_file))
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -210,9 +210,11 @@ def score_documents(docs: DataFrame, pieces_file: str, smoothing: float = 0.1) -
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(base), pa.array(own)], ["word", "n", "base", "own"])
 
     words = stored(map_batches(counted, "word string, n bigint, base double, own double", score), "word-scores")
-    frequent = words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toPandas()
-    head = spark.sparkContext.broadcast((frequent["word"].str.encode("utf-8").tolist(),
-                                         np.append((frequent["n"] > 0).to_numpy(float), 0.0), np.append(frequent["base"], 0.0), np.append(frequent["own"], 0.0)))
+    # The count that at most about HEAD_WORDS words exceed; only those words come to the driver.
+    usual = counted.agg(F.percentile_approx("n", 1 - HEAD_WORDS / size)).first()[0] if size > HEAD_WORDS else -1
+    frequent = words.where(F.col("n") > usual).toArrow()
+    scores = [np.append(frequent[c].to_numpy(), 0.0) for c in ("n", "base", "own")]
+    head = spark.sparkContext.broadcast(([w.encode() for w in frequent["word"].to_pylist()], (scores[0] > 0).astype(float), *scores[1:]))
     end = words.where(F.col("word") == END).first()
     ends = (float(end["n"] > 0), end["base"], end["own"]) if end else (0.0, 0.0, 0.0)
 
