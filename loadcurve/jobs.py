@@ -19,6 +19,7 @@ JOB_MODULES = (
     "loadcurve.plans.ingest",
     "loadcurve.plans.loads",
     "loadcurve.plans.quality",
+    "loadcurve.plans.reconcile",
     "loadcurve.plans.analytics",
     "loadcurve.plans.forecast",
     "loadcurve.streaming.pages",

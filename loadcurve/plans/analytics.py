@@ -18,6 +18,9 @@ from loadcurve.plans.features import all_profile_features
 HEATING_BASE = 18.0
 COOLING_BASE = 22.0
 QUANTILE_ACCURACY = 10_000
+# Values that stand for a missing measurement in the exports.
+NO_COEFFICIENT = 9999.0
+NO_TEMPERATURE = -99.9
 
 
 def _safe_div(num: Column, den: Column) -> Column:
@@ -309,3 +312,23 @@ def temperature_sensitivity(spark: SparkSession, data_dir: str, years: Sequence[
     return moments.select(
         "sous_profil", "n", slope.alias("slope"), (F.col("_my") - slope * F.col("_mx")).alias("intercept"), r.alias("r")
     )
+
+
+def weather_corrected_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coefficient moved to the normal temperature of its instant, along its sub-profile's own slope.
+
+    The slope is the least-squares slope of the coefficient against the actual
+    temperature (0 where the temperature never varies). Sentinel values count as missing;
+    readings without both temperatures are left out.
+    """
+    temperatures = _readings(spark, data_dir).where(
+        F.col("trl").isNotNull() & F.col("tnl").isNotNull() & (F.col("trl") != NO_TEMPERATURE) & (F.col("tnl") != NO_TEMPERATURE)
+    )
+    profiles = _profiles(spark, data_dir).where(F.col("cp").isNotNull() & (F.col("cp") != NO_COEFFICIENT))
+    rows = profiles.join(temperatures, "timestamp")
+    varies = F.max("trl") > F.min("trl")
+    slopes = rows.groupBy("sous_profil").agg(F.when(varies, F.regr_slope("cp", "trl")).otherwise(0.0).alias("_slope"))
+    corrected = F.col("cp") + F.col("_slope") * (F.col("tnl") - F.col("trl"))
+    return rows.join(slopes, "sous_profil").select(
+        "timestamp", "sous_profil", "cp", "trl", "tnl", corrected.alias("cp_corrected")
+    )

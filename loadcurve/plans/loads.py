@@ -78,6 +78,12 @@ def api_run_batch(pages: DataFrame, runs: DataFrame, run_id: int | None, dataset
     return batch.select(*DATASET_SCHEMAS[dataset].fieldNames()), F.coalesce(failed, F.lit(False))
 
 
+def run_failed(spark: SparkSession, data_dir: str, run_id: int, dataset: str) -> bool:
+    """Whether the scan of a landed API run meets a broken page."""
+    _, failed = api_run_batch(tables.feed_pages(spark, data_dir), tables.fetch_runs(spark, data_dir), run_id, dataset)
+    return bool(spark.range(1).select(failed).head()[0])
+
+
 def export_batches(records: DataFrame, runs: DataFrame, dataset: str) -> DataFrame:
     """Every export run's cleaned batch: ``run_id`` plus the stored columns, first record per instant.
 

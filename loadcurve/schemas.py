@@ -44,6 +44,20 @@ MODEL_INPUTS = T.StructType(
     ]
 )
 
+# The entry of one fetch run.
+FETCH_RUNS = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("page_limit", T.IntegerType()),
+        T.StructField("max_pages", T.IntegerType()),
+        T.StructField("full_refresh", T.BooleanType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
 # Records inside an API page, one schema per dataset. Only the fields the
 # loads use are declared; extra fields in a record are ignored by the parser.
 TEMPERATURE_RECORD = T.StructType(

@@ -63,3 +63,10 @@ def test_instant_join_is_split_into_inner_and_anti_joins(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "Inner" in plan and "LeftAnti" in plan
     assert "LeftOuter" not in plan
+
+
+def test_features_of_deduplicated_exports_read_each_export_once(spark, data_root):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = _plan(features.all_profile_features(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("temperature_normale_lissee_degc:double") == 1
+    assert plan.count("coefficient_ajuste:double") == 1

@@ -89,7 +89,7 @@ def test_pages_of_one_run_in_two_deliveries_with_a_restart(spark, data_root, scr
 
 def test_daily_windows_drop_records_later_than_the_watermark(spark, scratch):
     from loadcurve.streaming.common import parquet_stream, run_to_end
-    from loadcurve.streaming.records import daily_temperature_windows
+    from loadcurve.streaming.records import daily_temperature_windows, run_daily_windows
 
     schema = "record_id long, horodate string, temperature_realisee_lissee_degc double, temperature_normale_lissee_degc double"
 
@@ -126,3 +126,9 @@ def test_daily_windows_drop_records_later_than_the_watermark(spark, scratch):
     assert got[2] == (2.0, 2)  # the late reading for day 2 is dropped
     assert got[5] == (6.0, 3)  # the reading for day 5 arrived in time
     assert set(got) == set(range(1, 8))  # days 8 to 10 are still open at the watermark
+    # The job also reports the days that are still open when the source drains.
+    days = run_daily_windows(
+        spark, os.path.join(source, "all"), os.path.join(scratch, "days"), os.path.join(scratch, "days-ckpt"), "2 days", 1
+    )
+    got = {r.window_start.day: (r.trl_mean, r.n_readings) for r in days.collect()}
+    assert set(got) == set(range(1, 11)) and got[2] == (2.0, 2) and got[5] == (6.0, 3) and got[10] == (10.0, 2)
