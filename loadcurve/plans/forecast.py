@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcurve.functions import half_hour
 from loadcurve.operators.calendar import calendar_by_day
 from loadcurve.operators.forecast import fit_per_group, predict
 from loadcurve.operators.quantiles import exact_median
@@ -16,9 +18,11 @@ from loadcurve.plans.common import DATA_YEARS, deduped_temperatures
 from loadcurve.session import checkpoint_dir
 
 # Model inputs: temperature, the same slot a day and a week earlier (the
-# profile's training mean where that reading is missing, with an indicator),
-# and the two holiday flags.
-FEATURES = ("trl", "lag_1d", "has_lag_1d", "lag_7d", "has_lag_7d", "school_holiday", "public_holiday")
+# profile's training mean where that reading is missing or implausible, with an
+# indicator), the two holiday flags, the time of day as a point on a circle, and weekends.
+FEATURES = (
+    "trl", "lag_1d", "has_lag_1d", "lag_7d", "has_lag_7d", "school_holiday", "public_holiday", "day_sin", "day_cos", "weekend",
+)
 HOLDOUT_DAYS = 28
 OUTLIER_FACTOR = 10.0
 
@@ -46,50 +50,46 @@ def forecast_rows(spark: SparkSession, data_dir: str, years: Sequence[int] = DAT
     )
 
 
-def without_outliers(rows: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
-    """Rows whose coefficient and lags are non-negative and at most ``factor`` times the profile median.
+def plausible(value: str, factor: float = OUTLIER_FACTOR) -> F.Column:
+    """Whether a coefficient is non-negative and at most ``factor`` times the profile's training median.
 
     Sentinel values (such as 9999.0) would otherwise dominate a least-squares fit.
     """
-    medians = exact_median(rows, ["sous_profil"], "cp").select("sous_profil", F.col("median").alias("_median"))
+    return (F.col(value) >= 0) & (F.col(value) <= F.lit(factor) * F.col("_median"))
 
-    def plausible(c: str) -> F.Column:
-        return (F.col(c) >= 0) & (F.col(c) <= F.lit(factor) * F.col("_median"))
 
-    ok = plausible("cp")
-    for c in ("cp_lag_1d", "cp_lag_7d"):
-        ok = ok & (F.col(c).isNull() | plausible(c))
-    return rows.join(medians, "sous_profil").where(ok).drop("_median")
-
-
-def with_model_inputs(rows: DataFrame, means: DataFrame) -> DataFrame:
-    """Fill missing lags with the profile's training mean and flag which lags were present."""
-    out = rows.join(means, "sous_profil")
+def with_model_inputs(rows: DataFrame, learned: DataFrame) -> DataFrame:
+    """Rows with every model feature; ``learned`` holds each profile's training median and mean."""
+    out = rows.join(learned, "sous_profil")
     for lag, raw in (("lag_1d", "cp_lag_1d"), ("lag_7d", "cp_lag_7d")):
-        out = out.withColumn(lag, F.coalesce(raw, "_mean"))
-        out = out.withColumn(f"has_{lag}", F.col(raw).isNotNull().cast("double"))
-    return out
+        known = F.coalesce(plausible(raw), F.lit(False))
+        out = out.withColumn(lag, F.when(known, F.col(raw)).otherwise(F.col("_mean"))).withColumn(f"has_{lag}", known.cast("double"))
+    angle = half_hour("timestamp") * (2 * math.pi / 48)
+    return out.withColumns({
+        "day_sin": F.sin(angle), "day_cos": F.cos(angle), "weekend": F.dayofweek("timestamp").isin(1, 7).cast("double")
+    })
 
 
 def train_and_score(rows: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Fit on all days but the last ones, score those held-out days per profile.
 
-    The held-out days are the last ``holdout_days``, but at most a fifth of
-    the days the rows span (at least one), so short histories still train.
-    Reports the held-out RMSE and MAE, the RMSE of a naive forecast (the same
+    The held-out days are the last ``holdout_days``; a profile without earlier
+    readings has no row. Medians, means and coefficients come from the training
+    days alone, which leave out implausible readings; every held-out reading
+    with a temperature is scored, whatever its value. Reports the held-out RMSE and MAE, the RMSE of a naive forecast (the same
     slot a week earlier, else a day earlier, else the profile mean) and the
     skill against it.
     """
     last_day = rows.select(F.max("day")).scalar()
-    first_day = rows.select(F.min("day")).scalar()
-    span = F.datediff(last_day, first_day) + 1
-    test_days = F.least(F.lit(holdout_days), F.greatest(F.lit(1), F.floor(span / 5).cast("int")))
-    first_test = F.date_sub(last_day, test_days - 1)
+    first_test = F.date_sub(last_day, holdout_days - 1)
     train = rows.where(F.col("day") < first_test)
     test = rows.where(F.col("day") >= first_test)
-    means = train.groupBy("sous_profil").agg(F.avg("cp").alias("_mean"))
-    model = fit_per_group(with_model_inputs(train, means), "sous_profil", FEATURES, "cp")
-    prepared = with_model_inputs(test, means)
+    medians = exact_median(train, ["sous_profil"], "cp").select("sous_profil", F.col("median").alias("_median"))
+    train = train.join(medians, "sous_profil").where(plausible("cp"))
+    learned = train.groupBy("sous_profil").agg(F.first("_median").alias("_median"), F.avg("cp").alias("_mean"))
+    train = train.drop("_median")
+    model = fit_per_group(with_model_inputs(train, learned), "sous_profil", FEATURES, "cp")
+    prepared = with_model_inputs(test, learned)
     scored = prepared.join(model, "sous_profil").select(
         "sous_profil",
         "cp",
@@ -123,4 +123,4 @@ def load_forecast_model(spark: SparkSession, data_dir: str, holdout_days: int =
     # The rows feed the median passes, the fit and the scoring; a reliable
     # checkpoint in the shared folder computes them once.
     rows = forecast_rows(spark, data_dir).checkpoint(eager=True)
-    return train_and_score(without_outliers(rows), holdout_days)
+    return train_and_score(rows, holdout_days)

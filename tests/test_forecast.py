@@ -61,3 +61,11 @@ def test_held_out_days_are_predicted_better_than_last_week(spark):
     sparse = df.withColumn("cp_lag_7d", F.lit(None).cast("double"))
     scores = {r.sous_profil: r for r in train_and_score(sparse, holdout_days=10).collect()}
     assert all(scores[p].n_test == 40 and scores[p].rmse < 0.02 for p in ("A", "B"))
+    # Held-out values, sentinels included, change the scores but never the fit.
+    last = F.date_sub(df.select(F.max("day")).scalar(), 9)
+    spoiled = df.withColumn("cp", F.when(F.col("day") >= last, 9999.0).otherwise(F.col("cp")))
+    before = {r.sous_profil: r for r in train_and_score(df, holdout_days=10).collect()}
+    after = {r.sous_profil: r for r in train_and_score(spoiled, holdout_days=10).collect()}
+    for profile in ("A", "B"):
+        assert after[profile].n_test == 40 and after[profile].mae > 9000
+        assert np.isclose(after[profile].b_trl, before[profile].b_trl) and np.isclose(after[profile].b_intercept, before[profile].b_intercept)
