@@ -23,7 +23,8 @@ from loadcurve.session import checkpoint_dir
 FEATURES = (
     "trl", "lag_1d", "has_lag_1d", "lag_7d", "has_lag_7d", "school_holiday", "public_holiday", "day_sin", "day_cos", "weekend",
 )
-HOLDOUT_DAYS = 28
+# Share of the days, the last ones, that are held out to score the model.
+HOLDOUT_SHARE = 0.2
 OUTLIER_FACTOR = 10.0
 
 
@@ -70,10 +71,10 @@ def with_model_inputs(rows: DataFrame, learned: DataFrame) -> DataFrame:
     })
 
 
-def train_and_score(rows: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+def train_and_score(rows: DataFrame, holdout_share: float = HOLDOUT_SHARE) -> DataFrame:
     """Fit on all days but the last ones, score those held-out days per profile.
 
-    The held-out days are the last ``holdout_days``; a profile without earlier
+    The held-out days are the last ``holdout_share`` of the span (one day at least); a profile without earlier
     readings has no row. Medians, means and coefficients come from the training
     days alone, which leave out implausible readings; every held-out reading
     with a temperature is scored, whatever its value. Reports the held-out RMSE and MAE, the RMSE of a naive forecast (the same
@@ -81,7 +82,8 @@ def train_and_score(rows: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFr
     skill against it.
     """
     last_day = rows.select(F.max("day")).scalar()
-    first_test = F.date_sub(last_day, holdout_days - 1)
+    span = F.datediff(last_day, rows.select(F.min("day")).scalar()) + 1
+    first_test = F.date_sub(last_day, F.greatest(F.lit(1), F.round(span * holdout_share).cast("int")) - 1)
     train = rows.where(F.col("day") < first_test)
     test = rows.where(F.col("day") >= first_test)
     medians = exact_median(train, ["sous_profil"], "cp").select("sous_profil", F.col("median").alias("_median"))
@@ -117,10 +119,10 @@ def train_and_score(rows: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFr
     )
 
 
-def load_forecast_model(spark: SparkSession, data_dir: str, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+def load_forecast_model(spark: SparkSession, data_dir: str, holdout_share: float = HOLDOUT_SHARE) -> DataFrame:
     """Per sub-profile: a linear model of the coefficient and its accuracy on the held-out last days."""
     checkpoint_dir(spark)
     # The rows feed the median passes, the fit and the scoring; a reliable
     # checkpoint in the shared folder computes them once.
     rows = forecast_rows(spark, data_dir).checkpoint(eager=True)
-    return train_and_score(rows, holdout_days)
+    return train_and_score(rows, holdout_share)

@@ -51,7 +51,7 @@ def test_held_out_days_are_predicted_better_than_last_week(spark):
         "sous_profil string, timestamp timestamp, day date, cp double, trl double, cp_lag_1d double, "
         "cp_lag_7d double, school_holiday double, public_holiday double",
     )
-    scores = {r.sous_profil: r for r in train_and_score(df, holdout_days=10).collect()}
+    scores = {r.sous_profil: r for r in train_and_score(df, holdout_share=1 / 6).collect()}
     for profile in ("A", "B"):
         r = scores[profile]
         assert r.n_test == 40 and r.n_train == 200
@@ -59,13 +59,13 @@ def test_held_out_days_are_predicted_better_than_last_week(spark):
         assert abs(r.b_trl - 0.05) < 0.005 and abs(r.b_lag_1d - 0.6) < 0.01
     # Without any week-old readings the model still trains on what is there.
     sparse = df.withColumn("cp_lag_7d", F.lit(None).cast("double"))
-    scores = {r.sous_profil: r for r in train_and_score(sparse, holdout_days=10).collect()}
+    scores = {r.sous_profil: r for r in train_and_score(sparse, holdout_share=1 / 6).collect()}
     assert all(scores[p].n_test == 40 and scores[p].rmse < 0.02 for p in ("A", "B"))
     # Held-out values, sentinels included, change the scores but never the fit.
     last = F.date_sub(df.select(F.max("day")).scalar(), 9)
     spoiled = df.withColumn("cp", F.when(F.col("day") >= last, 9999.0).otherwise(F.col("cp")))
-    before = {r.sous_profil: r for r in train_and_score(df, holdout_days=10).collect()}
-    after = {r.sous_profil: r for r in train_and_score(spoiled, holdout_days=10).collect()}
+    before = {r.sous_profil: r for r in train_and_score(df, holdout_share=1 / 6).collect()}
+    after = {r.sous_profil: r for r in train_and_score(spoiled, holdout_share=1 / 6).collect()}
     for profile in ("A", "B"):
         assert after[profile].n_test == 40 and after[profile].mae > 9000
         assert np.isclose(after[profile].b_trl, before[profile].b_trl) and np.isclose(after[profile].b_intercept, before[profile].b_intercept)
