@@ -30,6 +30,12 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 END = ""
 
 
+def _log_sum(terms: list[float]) -> float:
+    """The logarithm of the sum of numbers given by their logarithms."""
+    most = max(terms, default=-math.inf)
+    return most + math.log(sum(math.exp(t - most) for t in terms)) if most > -math.inf else most
+
+
 class Pieces:
     """Pieces as bytes, with a space for the mark of a word's start, and their natural-log probabilities."""
 
@@ -48,15 +54,22 @@ class Pieces:
             order = np.argsort(hashes)
             self.by_length[length] = hashes[order], own[order]
 
-    def log_probability(self, word: bytes) -> float:
-        """The marginal of one word, position by position."""
+    def _ending(self, word: bytes, end: int) -> list[tuple[int, int]]:
+        """Start and id of every piece that ends at one place of a word."""
+        return [(end - n, i) for n in self.by_length if n <= end and (i := self.ids.get(word[end - n : end])) is not None]
+
+    def log_probability(self, word: bytes, count: float = 0, expected: np.ndarray | None = None) -> float:
+        """The marginal of one word, position by position; with ``expected``, also adds the piece uses of ``count`` such words."""
         ahead = [0.0] + [-math.inf] * len(word)
         for end in range(1, len(word) + 1):
-            terms = [ahead[end - n] + self.logs[i] for n in self.by_length if n <= end
-                     and (i := self.ids.get(word[end - n : end])) is not None]
-            if terms:
-                most = max(terms)
-                ahead[end] = most + math.log(sum(math.exp(t - most) for t in terms))
+            ahead[end] = _log_sum([ahead[start] + self.logs[i] for start, i in self._ending(word, end)])
+        if expected is not None:
+            behind = [-math.inf] * len(word) + [0.0]
+            for end in range(len(word), 0, -1):
+                for start, i in self._ending(word, end):
+                    through = self.logs[i] + behind[end]
+                    behind[start] = _log_sum([behind[start], through])
+                    expected[i] += count * math.exp(ahead[start] + through - ahead[-1])
         return ahead[-1]
 
     def _arcs(self, words: list[bytes], lengths: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -84,7 +97,7 @@ class Pieces:
         order = np.argsort(sizes, kind="stable")
         short = order[sizes[order] <= LONG_WORD]
         for i in order[len(short) :].tolist():
-            out[i] = self.log_probability(words[i])
+            out[i] = self.log_probability(words[i], 0 if counts is None else counts[i], expected)
         for at in range(0, len(short), WORDS_AT_ONCE):
             own = short[at : at + WORDS_AT_ONCE]
             lengths = sizes[own]
