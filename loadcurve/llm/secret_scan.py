@@ -30,7 +30,8 @@ CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|au
                      r"""["']?\s{0,4}[:=]\s{0,4}(?:"([^"\n]{4,})"|'([^'\n]{4,})'|([^\s"']{4,}))""", re.I | re.A)
 #: Kinds in listing order; ``value`` marks context values that are hard to guess.
 KINDS = (*(f[0] for f in FORMATS), "value")
-LOG10_GUESSES = 10.0
+#: Eight characters without any pattern reach it.
+LOG10_GUESSES = 8.0
 
 #: Words often used in passwords, most frequent first.
 COMMON_WORDS = (
