@@ -1,7 +1,7 @@
 """Secrets in texts: fixed credential formats, and values too hard to guess to be anything else.
 
-A value that stands where a credential would (``pwd: ...``) is split into dictionary
-words, dates, repeats, keyboard walks and single characters so that the guesses an
+A value that stands where a credential would (``pwd: ...``) is split into frequent
+words of the texts, common passwords, dates, repeats, keyboard walks and single characters so that the guesses an
 attacker needs are fewest; values beyond a limit count as secrets.
 """
 
@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.llm.common import map_batches, whole_text
+from loadcurve.llm.common import map_batches, stored, whole_text
+from loadcurve.session import ship_package
 
 #: Formats in the order in which spans with one start are listed, the group to measure and its least length.
 FORMATS = (
@@ -42,7 +45,11 @@ COMMON_WORDS = (
     "silver", "golden", "soccer", "hockey", "tiger", "killer", "ginger", "pepper", "cheese", "coffee", "london", "paris",
 )
 _RANK = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
-_LEAST_WORD, _LONGEST_WORD = min(map(len, COMMON_WORDS)), max(map(len, COMMON_WORDS))
+#: Lengths of the words that are told apart from random letters.
+_LEAST_WORD, _LONGEST_WORD = 4, 32
+_WORD = re.compile(r"[^\W\d_]+(?:[-'’][^\W\d_]+)*")
+#: Words of the texts that every task holds, and words counted before a task passes them on.
+FREQUENT_WORDS, COUNTED_WORDS = 100_000, 300_000
 _LEET = str.maketrans("40315$7@", "aoeisst" + "a")
 _WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz", "1qaz2wsx3edc4rfv5tgb6yhn7ujm")
 _NEXT = {a + b for walk in _WALKS for a, b in zip(walk, walk[1:], strict=False)}
@@ -57,7 +64,40 @@ class Span(NamedTuple):
     guesses: float | None
 
 
-def guess_cost(value: str) -> float:
+def word_ranks(docs: DataFrame) -> dict[str, int]:
+    """Ranks of common passwords and of the words that stand in most texts, about FREQUENT_WORDS at most.
+
+    A word counts once per text and from two texts on. Values behind a context name do not
+    count, so a password that many texts repeat there does not become a word.
+    """
+    ship_package(docs.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+
+        def flush() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                prose = CONTEXT.sub(" ", text) if ":" in text or "=" in text else text
+                counts.update({w for w in _WORD.findall(prose.lower()) if _LEAST_WORD <= len(w) <= _LONGEST_WORD})
+                if len(counts) > COUNTED_WORDS:
+                    yield flush()
+                    counts.clear()
+        if counts:
+            yield flush()
+
+    words = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, n bigint")
+    words = stored(words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "text-words")
+    size = words.count()
+    # The count that at most about FREQUENT_WORDS words exceed; only those words come to the driver.
+    usual = words.agg(F.percentile_approx("n", 1 - FREQUENT_WORDS / size)).first()[0] if size > FREQUENT_WORDS else 1
+    frequent = sorted(words.where(F.col("n") > usual).collect(), key=lambda row: (-row["n"], row["word"]))
+    return {row["word"]: rank for rank, row in enumerate(frequent, 1)} | _RANK
+
+
+def guess_cost(value: str, ranks: Mapping[str, int] = _RANK) -> float:
     """The base-10 logarithm of the guesses that the cheapest segmentation of ``value`` needs."""
     n = len(value)
     segments: list[list[tuple[int, float]]] = [[] for _ in range(n + 1)]  # by end: start and cost
@@ -66,7 +106,7 @@ def guess_cost(value: str) -> float:
     plain = low.translate(_LEET)
     for i in range(n):
         for j in range(i + _LEAST_WORD, min(n, i + _LONGEST_WORD) + 1):
-            rank = _RANK.get(low[i:j]) or 2 * _RANK.get(plain[i:j], 0)
+            rank = ranks.get(low[i:j]) or 2 * ranks.get(plain[i:j], 0)
             if rank:
                 segments[j].append((i, math.log10(rank + 1) + 0.3 * (low[i:j] != value[i:j])))
     for m in _DATE.finditer(value):
@@ -86,7 +126,7 @@ def guess_cost(value: str) -> float:
     return cost[n]
 
 
-def find_secrets(text: str, log10_guesses: float = LOG10_GUESSES) -> list[Span]:
+def find_secrets(text: str, log10_guesses: float = LOG10_GUESSES, ranks: Mapping[str, int] = _RANK) -> list[Span]:
     """All spans of one text by start, then kind; positions count code points, ends are exclusive.
 
     Each format is matched leftmost and without overlap; matches too short for it are
@@ -101,7 +141,7 @@ def find_secrets(text: str, log10_guesses: float = LOG10_GUESSES) -> list[Span]:
             continue
         found += [Span(kind, m.start(), m.end(), None) for m in pattern.finditer(text) if len(m[group]) >= least]
     for m in CONTEXT.finditer(text) if assigned else ():
-        guesses = guess_cost(m[m.lastindex])
+        guesses = guess_cost(m[m.lastindex], ranks)
         if guesses >= log10_guesses:
             found.append(Span("value", *m.span(m.lastindex), guesses))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
@@ -113,12 +153,14 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 def scan_secrets(docs: DataFrame, log10_guesses: float = LOG10_GUESSES) -> DataFrame:
     """``docs`` with an array ``secrets`` (kind, start, end, guesses), and without their texts.
 
-    One row per input row; NULL text is empty and has no secrets.
+    One row per input row; NULL text is empty and has no secrets. The texts are read twice,
+    first for their frequent words.
     """
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
     kept = [c for c in docs.columns if c not in ("text", "secrets")]
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
-        spans = [[s._asdict() for s in find_secrets(t, log10_guesses)] for t in batch.column(len(kept)).to_pylist()]
+        spans = [[s._asdict() for s in find_secrets(t, log10_guesses, ranks.value)] for t in batch.column(len(kept)).to_pylist()]
         return pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(spans, _SPANS)], [*kept, "secrets"])
 
     fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in kept)
@@ -127,12 +169,16 @@ def scan_secrets(docs: DataFrame, log10_guesses: float = LOG10_GUESSES) -> DataF
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", log10_guesses: float = LOG10_GUESSES) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``; NULL texts and other columns stay."""
+    """``docs`` with every secret in ``text`` replaced by ``mark``; NULL texts and other columns stay.
+
+    The texts are read twice, first for their frequent words.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
     at = docs.columns.index("text")
 
     def hide(text: str | None) -> str | None:
         parts, end = [], 0
-        for s in find_secrets(text or "", log10_guesses):
+        for s in find_secrets(text or "", log10_guesses, ranks.value):
             if s.start >= end:
                 parts += [text[end : s.start], mark]
             end = max(end, s.end)
