@@ -46,6 +46,8 @@ class Postings:
         self.places = places[np.argsort(ids, kind="stable")]
         self.counts = np.bincount(ids, minlength=len(terms))
         self.ends = np.cumsum(self.counts)
+        # The same places with each document's number in the upper half, so that no two documents are near each other.
+        self.apart = self.places + (self.document(self.places) << 32)
 
     def of(self, term: int, offset: int) -> np.ndarray:
         """Where a passage would start that has the term at ``offset``, ascending."""
@@ -65,15 +67,28 @@ class Postings:
         starts = starts[starts >= 0]
         return starts[self.document(starts) == self.document(starts + len(passage) - 1)]
 
-    def near(self, passage: np.ndarray, slop: int, rarest: int = 4) -> np.ndarray:
-        """Documents in which the rarest words stand at most ``slop`` words from their places in the passage."""
-        order = np.argsort(self.counts[passage], kind="stable")[:rarest]
-        starts = self.of(passage[order[0]], order[0])
-        anchor = starts + order[0]
-        for k in order[1:]:
-            inside = _near(starts, self.of(passage[k], k), slop)
-            starts, anchor = starts[inside], anchor[inside]
-        return np.unique(self.document(anchor))
+    def near(self, passage: np.ndarray, slop: int) -> np.ndarray:
+        """Documents where, for some start, nine tenths of the words stand at most ``slop`` words from their places.
+
+        One of the ``missing`` + 1 rarest words must be among them, so only their places are
+        looked at. Which words are rare here decides the effort, not the result.
+        """
+        missing = len(passage) // 10
+        order = np.argsort(self.counts[passage], kind="stable")
+        starts = [self.apart[self.ends[t] - self.counts[t] : self.ends[t]] - k for k, t in enumerate(passage)]
+        found = [np.empty(0, np.int64)]
+        for before, k in enumerate(order[: missing + 1]):
+            around, lacking = starts[k], np.full(len(starts[k]), before)
+            for other in order[before + 1 :]:
+                if not len(around):
+                    break
+                lacking = lacking + ~_near(around, starts[other], 2 * slop)
+                around, lacking = around[lacking <= missing], lacking[lacking <= missing]
+            if len(around):
+                tried = (around[:, None] + np.arange(-slop, slop + 1)).ravel()
+                enough = sum(_near(tried, s, slop).astype(np.int64) for s in starts) >= len(passage) - missing
+                found.append(np.repeat(around + k >> 32, 2 * slop + 1)[enough])
+        return np.unique(np.concatenate(found))
 
 
 def _near(values: np.ndarray, among: np.ndarray, slop: int) -> np.ndarray:
@@ -121,7 +136,7 @@ def _look_up(block: Passages, texts: pa.Array, before: list[dict | None], slop:
             edges[base + hit["start"]] += 1
             edges[base + hit["end"]] -= 1
     for item, passage in block.windows:
-        if not index.counts[passage].all():
+        if np.count_nonzero(index.counts[passage] == 0) > len(passage) // 10:
             continue
         starts = index.phrase(passage)
         np.add.at(edges, starts, 1)
@@ -146,8 +161,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 10,
     """``docs`` with a struct ``found``: n_words, hit word ranges, items found exactly, and items found nearby.
 
     A range is [start, end) in words and covers every occurrence of ``width`` consecutive
-    words of an item (of all its words, if it has fewer). ``near_items`` have the rarest
-    words of such a passage close together, but no exact occurrence. One row per input
+    words of an item (of all its words, if it has fewer). ``near_items`` have nine
+    tenths of the words of such a passage within ``slop`` words of their places, but no exact occurrence. One row per input
     row; the text is dropped unless ``keep_text``. NULL and empty texts have no words and
     no hits. Benchmark rows with a NULL item_id give hits but no item. The benchmark is
     looked up in blocks of bounded size, one pass over the documents for each.
