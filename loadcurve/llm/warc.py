@@ -7,6 +7,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -59,19 +60,74 @@ def plain_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def _unchunked(data: bytes, partial: bool) -> bytes:
+    """The body without its chunk sizes; ``partial`` allows an early end."""
+    chunks, at = [], 0
+    while True:
+        line, end, _ = data[at : at + 4096].partition(b"\r\n")
+        size = line.split(b";")[0].strip()
+        if partial and not end:
+            return b"".join(chunks)
+        if not re.fullmatch(rb"[0-9a-fA-F]{1,15}", size):
+            raise ValueError("damaged chunks")
+        at += len(line) + 2
+        chunks.append(data[at : at + int(size, 16)])
+        if len(chunks[-1]) < int(size, 16) and not partial:
+            raise ValueError("chunks end early")
+        if not int(size, 16):
+            return b"".join(chunks)
+        at += int(size, 16) + 2
+
+
+def _inflated(data: bytes, coding: str, partial: bool) -> bytes:
+    """A gzip or deflate body, decompressed; ``partial`` allows an early end."""
+    parts = []
+    # Some servers send deflate without the zlib header that the standard asks for.
+    headed = len(data) > 1 and data[0] & 15 == 8 and int.from_bytes(data[:2]) % 31 == 0
+    while data:
+        stream = zlib.decompressobj(31 if coding == "gzip" else 15 if headed else -15)
+        try:
+            parts.append(stream.decompress(data))
+        except zlib.error:
+            raise ValueError(f"damaged {coding} body") from None
+        if not stream.eof and not partial:
+            raise ValueError(f"{coding} body ends early")
+        data = stream.unused_data if stream.unused_data.startswith(b"\x1f\x8b") else b""
+    return b"".join(parts)
+
+
+def decoded(body: bytes, codings: str, partial: bool = False) -> bytes:
+    """``body`` with the codings of a Transfer-Encoding or Content-Encoding header undone, last one first.
+
+    Raises ValueError with the reason if that is impossible.
+    """
+    for coding in reversed([c.strip().lower().removeprefix("x-") for c in codings.split(",")]):
+        if coding == "chunked":
+            body = _unchunked(body, partial)
+        elif coding in ("gzip", "deflate"):
+            body = _inflated(body, coding, partial)
+        elif coding not in ("", "identity"):
+            raise ValueError(f"unknown coding {coding}")
+    return body
+
+
 def derive(source: Record) -> list[Record]:
     """The metadata and conversion records of a response, linked to it and to each other.
 
     Record ids follow from the source's id, so building them again gives the same ids.
+    Raises ValueError with the reason if the body cannot be decoded.
     """
     head, _, payload = source.block.partition(b"\r\n\r\n")
     http = head.decode("latin-1").split("\r\n")
     fields = {k.strip().lower(): v.strip() for k, colon, v in (x.partition(":") for x in http[1:]) if colon}
+    partial = "WARC-Truncated" in source.headers
+    payload = decoded(payload, fields.get("transfer-encoding", ""), partial)
+    content = decoded(payload, fields.get("content-encoding", ""), partial)
     charset = _CHARSET.search(fields.get("content-type", ""))
     try:
-        page = payload.decode(charset[1] if charset else "utf-8", "replace")
+        page = content.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        page = payload.decode("utf-8", "replace")
+        page = content.decode("utf-8", "replace")
     text = plain_text(page).encode()
     title, lang = _TITLE.search(page), _LANG.search(page)
     about = {
@@ -99,8 +155,8 @@ def derive_records(records: DataFrame, column: str = "warc") -> DataFrame:
 
     Two rows per response: type, record_id, refers_to, target_uri, payload_digest,
     block_digest, block (text) and the whole new record as ``warc``. NULLs, damaged
-    records and records of other types give one row each with the type ``skipped``, so
-    nothing disappears unseen. Repeated records give repeated rows.
+    records, records of other types and bodies that cannot be decoded give one row each
+    with the type ``skipped`` and a ``reason``, so nothing disappears unseen. Repeated records give repeated rows.
     """
     names = ("type", "record_id", "refers_to", "target_uri", "payload_digest", "block_digest", "block")
     headers = ("WARC-Type", "WARC-Record-ID", "WARC-Refers-To", "WARC-Target-URI", "WARC-Payload-Digest", "WARC-Block-Digest")
@@ -110,11 +166,18 @@ def derive_records(records: DataFrame, column: str = "warc") -> DataFrame:
         for data in batch.column(0).to_pylist():
             source = parse(data or b"")
             if source is None or source.headers.get("WARC-Type") != "response":
-                rows.append({"type": "skipped", "refers_to": source.headers.get("WARC-Record-ID") if source else None})
+                rows.append({"type": "skipped", "refers_to": source.headers.get("WARC-Record-ID") if source else None,
+                             "reason": "no response" if source else "no whole record"})
+                continue
+            try:
+                derived = derive(source)
+            except ValueError as error:
+                rows.append({"type": "skipped", "refers_to": source.headers.get("WARC-Record-ID"),
+                             "target_uri": source.headers.get("WARC-Target-URI"), "reason": str(error)})
                 continue
-            for record in derive(source):
+            for record in derived:
                 row = {n: record.headers.get(h) for n, h in zip(names, headers, strict=False)}
                 rows.append(row | {"block": record.block.decode(), "warc": serialize(record)})
-        return pa.RecordBatch.from_pylist(rows, pa.schema([*((n, pa.string()) for n in names), ("warc", pa.binary())]))
+        return pa.RecordBatch.from_pylist(rows, pa.schema([*((n, pa.string()) for n in names), ("warc", pa.binary()), ("reason", pa.string())]))
 
-    return map_batches(records.select(F.col(column).cast("binary")), ", ".join(f"{n} string" for n in names) + ", warc binary", build)
+    return map_batches(records.select(F.col(column).cast("binary")), ", ".join(f"{n} string" for n in names) + ", warc binary, reason string", build)
