@@ -26,6 +26,8 @@ _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 
 #: Source headers that a derived record repeats.
 CARRIED = ("WARC-Target-URI", "WARC-Date", "WARC-Payload-Digest", "WARC-IP-Address", "WARC-Warcinfo-ID")
+#: Source headers that would speak of the derived record itself, and the names under which it carries them.
+RENAMED = {"WARC-Truncated": "WARC-Source-Truncated", "WARC-Block-Digest": "WARC-Source-Block-Digest"}
 
 
 class Record(NamedTuple):
@@ -33,11 +35,30 @@ class Record(NamedTuple):
     block: bytes
 
 
+def _fields(lines: list[str]) -> list[tuple[str, str]]:
+    """Names and values of header lines; a line that starts with white space goes on with the one before."""
+    whole: list[str] = []
+    for line in lines:
+        if whole and line[:1] in (" ", "\t"):
+            whole[-1] += " " + line.strip()
+        else:
+            whole.append(line)
+    return [(k.strip(), v.strip()) for k, colon, v in (x.partition(":") for x in whole) if colon]
+
+
+def _joined(fields: list[tuple[str, str]]) -> dict[str, str]:
+    """Fields by name; the values of repeated ones are joined by commas."""
+    out: dict[str, str] = {}
+    for k, v in fields:
+        out[k] = f"{out[k]}, {v}" if k in out else v
+    return out
+
+
 def parse(data: bytes) -> Record | None:
     """One WARC record; None if ``data`` is none or shorter than its Content-Length."""
     head, end, block = data.partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8", "replace").split("\r\n")
-    headers = {k.strip(): v.strip() for k, colon, v in (x.partition(":") for x in lines) if colon}
+    headers = _joined(_fields(lines))
     length = headers.get("Content-Length", "")
     if not end or not version.startswith("WARC/") or not length.isdecimal() or int(length) > len(block):
         return None
@@ -114,12 +135,14 @@ def decoded(body: bytes, codings: str, partial: bool = False) -> bytes:
 def derive(source: Record) -> list[Record]:
     """The metadata and conversion records of a response, linked to it and to each other.
 
+    The metadata list all headers of the source, ``source-`` before WARC and ``http-`` before HTTP names.
     Record ids follow from the source's id, so building them again gives the same ids.
     Raises ValueError with the reason if the body cannot be decoded.
     """
     head, _, payload = source.block.partition(b"\r\n\r\n")
     http = head.decode("latin-1").split("\r\n")
-    fields = {k.strip().lower(): v.strip() for k, colon, v in (x.partition(":") for x in http[1:]) if colon}
+    sent = [(k.lower(), v) for k, v in _fields(http[1:])]
+    fields = _joined(sent)
     partial = "WARC-Truncated" in source.headers
     payload = decoded(payload, fields.get("transfer-encoding", ""), partial)
     content = decoded(payload, fields.get("content-encoding", ""), partial)
@@ -132,17 +155,18 @@ def derive(source: Record) -> list[Record]:
     title, lang = _TITLE.search(page), _LANG.search(page)
     about = {
         "http-status": http[0].split(" ", 2)[1] if http[0].count(" ") else "",
-        **{f"http-{k}": fields[k] for k in ("content-type", "last-modified", "content-language") if k in fields},
         "title": " ".join(html.unescape(title[1]).split()) if title else "",
         "languages": lang[1] if lang else "",
         "text-length": str(len(text)),
     }
     outlinks = "".join(f"outlink: {html.unescape(link)}\r\n" for link in _LINK.findall(page))
-    metadata = ("".join(f"{k}: {v}\r\n" for k, v in about.items() if v) + outlinks).encode()
+    headers = [*((f"http-{k}", v) for k, v in sent), *((f"source-{k.lower()}", v) for k, v in source.headers.items())]
+    metadata = ("".join(f"{k}: {v}\r\n" for k, v in [*(x for x in about.items() if x[1]), *headers]) + outlinks).encode()
     origin = source.headers.get("WARC-Record-ID", "")
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{origin} {kind}')}>" for kind in ("metadata", "conversion")}
     carried = {k: source.headers[k] for k in CARRIED if k in source.headers}
     carried.setdefault("WARC-Payload-Digest", digest(payload))
+    carried |= {new: source.headers[k] for k, new in RENAMED.items() if k in source.headers}
     return [
         Record({"WARC-Type": kind, "WARC-Record-ID": ids[kind], "WARC-Refers-To": origin, "WARC-Concurrent-To": ids[other], **carried,
                 "WARC-Block-Digest": digest(block), "Content-Type": media}, block)
