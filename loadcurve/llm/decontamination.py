@@ -75,18 +75,18 @@ class Postings:
         """
         missing = len(passage) // 10
         order = np.argsort(self.counts[passage], kind="stable")
-        starts = [self.apart[self.ends[t] - self.counts[t] : self.ends[t]] - k for k, t in enumerate(passage)]
+        places = [self.apart[self.ends[t] - self.counts[t] : self.ends[t]] for t in passage]
         found = [np.empty(0, np.int64)]
         for before, k in enumerate(order[: missing + 1]):
-            around, lacking = starts[k], np.full(len(starts[k]), before)
+            around, lacking = places[k] - k, np.full(len(places[k]), before)
             for other in order[before + 1 :]:
                 if not len(around):
                     break
-                lacking = lacking + ~_near(around, starts[other], 2 * slop)
+                lacking = lacking + ~_near(around + other, places[other], 2 * slop)
                 around, lacking = around[lacking <= missing], lacking[lacking <= missing]
             if len(around):
                 tried = (around[:, None] + np.arange(-slop, slop + 1)).ravel()
-                enough = sum(_near(tried, s, slop).astype(np.int64) for s in starts) >= len(passage) - missing
+                enough = sum(_near(tried + j, own, slop).astype(np.int64) for j, own in enumerate(places)) >= len(passage) - missing
                 found.append(np.repeat(around + k >> 32, 2 * slop + 1)[enough])
         return np.unique(np.concatenate(found))
 
