@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.llm.common import map_batches, slices, whole_text
+from loadcurve.llm.common import map_batches, slices, stored, whole_text
 from loadcurve.llm.words import hash_words, text_bytes
 
 #: Bytes of documents indexed at a time, and of benchmark texts looked up in one pass.
@@ -165,13 +165,16 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 10,
     tenths of the words of such a passage within ``slop`` words of their places, but no exact occurrence. One row per input
     row; the text is dropped unless ``keep_text``. NULL and empty texts have no words and
     no hits. Benchmark rows with a NULL item_id give hits but no item. The benchmark is
-    looked up in blocks of bounded size, one pass over the documents for each.
+    looked up in blocks of bounded size, one pass over the documents for each; every pass but
+    the last is stored, so that no more than two blocks are held at a time.
     """
-    blocks = list(_blocks(benchmark, width))
+    blocks = _blocks(benchmark, width)
+    block = next(blocks)
     others = [c for c in docs.columns if c not in ("text", "found")]
     result = docs.select(*(f"`{c}`" for c in others), F.col("text").cast("string"), F.lit(None).cast(_FOUND_SQL).alias("found"))
-    for number, block in enumerate(blocks, 1):
-        names = others if number == len(blocks) and not keep_text else [*others, "text"]
+    while block:
+        after = next(blocks, None)
+        names = others if after is None and not keep_text else [*others, "text"]
 
         def search(batch: pa.RecordBatch, block=block, names=names) -> pa.RecordBatch:
             texts, before = batch.column(len(others)), batch.column(len(others) + 1).to_pylist()
@@ -181,4 +184,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 10,
 
         fields = "".join(f"`{c}` {result.schema[c].dataType.simpleString()}, " for c in names)
         result = map_batches(result, f"{fields}found {_FOUND_SQL}", search)
+        if after is not None:
+            result = stored(result, "benchmark-pass")
+        block = after
     return result
