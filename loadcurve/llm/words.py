@@ -15,6 +15,8 @@ import pyarrow as pa
 #: Odd multiplier of the rolling hash, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+#: Bytes hashed at a time; each takes some 40 bytes of memory meanwhile.
+_SLICE = 1 << 20
 
 
 @lru_cache(1)
@@ -53,18 +55,38 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the index of each text's first word (n_texts + 1)."""
+    edges = np.zeros(len(raw) + 1, bool)
+    edges[offsets] = True  # a word never spans two texts
+    hashes, starts, begin = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    while begin < len(raw):
+        end = _word_end(raw, edges, begin + _SLICE)
+        found, at = _hash_slice(raw[begin:end], edges[begin:end])
+        hashes.append(found)
+        starts.append(at + begin)
+        begin = end
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
+
+
+def _word_end(raw: np.ndarray, edges: np.ndarray, at: int) -> int:
+    """The first place from ``at`` on where no word goes on."""
+    while at < len(raw):
+        over = np.flatnonzero((_byte_values()[raw[at : at + 4096]] == 0) | edges[at : at + 4096][: len(raw) - at])
+        if len(over):
+            return at + int(over[0])
+        at += 4096
+    return len(raw)
+
+
+def _hash_slice(raw: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and starts of the words in whole words' bytes."""
     values = _byte_values()[raw]
     inside = values != 0
-    starting = inside.copy()
-    starting[1:] &= ~inside[:-1]
-    heads = offsets[:-1][offsets[:-1] < len(raw)]
-    starting[heads] = inside[heads]  # a word never spans two texts
-    starts = np.flatnonzero(starting)
+    starts = np.flatnonzero(inside & (edges | ~np.concatenate([[False], inside[:-1]])))
     if not len(starts):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.empty(0, np.uint64), starts
     size = 1 << max(16, int(len(raw)).bit_length())
     hashes = np.add.reduceat(values * _powers(_BASE, size)[: len(raw)], starts)
-    return mix(hashes * _powers(_INVERSE, size)[starts]), np.searchsorted(starts, offsets)
+    return mix(hashes * _powers(_INVERSE, size)[starts]), starts
 
 
 def windows(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
