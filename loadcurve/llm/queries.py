@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcurve.llm import decontamination, lattice, licenses, near_duplicates, packing, quality, secret_scan, token_files
+from loadcurve.llm import (
+    decontamination, lattice, licenses, near_duplicates, packing, personal_data, quality, ranked_search, secret_scan, token_files,
+)
 from loadcurve.session import work_dir
 
 
@@ -81,3 +83,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
     return lattice.score_documents(docs.withColumn("held_out", held_out), _tokenizer("piece_bpe_32k.model"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item, to find texts close to it."""
+    return ranked_search.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document by kind and place."""
+    found = personal_data.scan_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    counts = [F.size(F.filter("personal", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    formats = F.sha2(personal_data.span_text("personal", personal_data.FORMATS), 256)
+    return found.select("doc_id", *counts[:4], formats.alias("base_sha256"), personal_data.span_text("personal").alias("spans"), *counts[4:])
