@@ -93,7 +93,10 @@ def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document by kind and place."""
     found = personal_data.scan_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("personal", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-              for kind in personal_data.KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
     formats = F.sha2(personal_data.span_text("personal", personal_data.FORMATS), 256)
     return found.select("doc_id", *counts[:4], formats.alias("base_sha256"), personal_data.span_text("personal").alias("spans"), *counts[4:])
