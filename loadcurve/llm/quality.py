@@ -15,6 +15,8 @@ SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
+#: Languages of the stop words; texts in others need none.
+LANGUAGES = ("en", "fr", "de", "es")
 #: Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "it", "for", "was", "with", "be", "on", "are", "this", "by",
@@ -118,12 +120,19 @@ def failed_rules(m: Column, rules: Sequence[Rule]) -> Column:
     return F.array_compact(F.array(*broken))
 
 
-def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", output: str = "quality") -> DataFrame:
+def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", output: str = "quality",
+                lang: str = "lang") -> DataFrame:
     """Add the struct ``output``: every metric, ``failed`` (metrics of broken rules) and ``kept``.
 
     One row per input row, without a shuffle. NULL and empty texts have no words and fail
-    any rule that asks for some. A column already named ``output`` is replaced.
+    any rule that asks for some. A column already named ``output`` is replaced. Stop words
+    are asked of texts whose ``lang`` (a code such as 'en' or 'en-GB') they cover or that
+    have none.
     """
-    measured = bound(metrics(whole_text(text)), lambda m: F.struct(m.alias("m"), failed_rules(m, rules).alias("failed")))
+    covered = F.lit(True)
+    if lang in docs.columns:
+        covered = F.coalesce(F.lower(F.substring(F.col(f"`{lang}`").cast("string"), 1, 2)).isin(*LANGUAGES), F.lit(True))
+    measured = bound(metrics(whole_text(text)), lambda m: F.struct(
+        m.alias("m"), F.filter(failed_rules(m, rules), lambda rule: covered | (rule != "n_stop_words")).alias("failed")))
     return docs.withColumn(output, measured).withColumn(output, F.struct(
         f"{output}.m.*", f"{output}.failed", (F.size(f"{output}.failed") == 0).alias("kept")))

@@ -29,8 +29,10 @@ FORMATS = (
 #: Marks hexadecimal characters, so that texts without a long run of them are told apart fast.
 _HEX = bytes(ord("x") if chr(b) in "0123456789abcdef" else ord(" ") for b in range(256))
 #: Names before a colon or equals sign that announce a credential, and the value behind it.
-CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|auth|bearer|credentials?|(?:api|access|private|client)[_-]?key)"""
-                     r"""["']?\s{0,4}[:=]\s{0,4}(?:"([^"\n]{4,})"|'([^'\n]{4,})'|([^\s"']{4,}))""", re.I | re.A)
+CONTEXT = re.compile(r"""(?<![^\W_])(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|auth|bearer|credentials?|(?:api|access|private|client)[_-]?key)"""
+                     r"""["']?\s{0,4}[:=]\s{0,4}(?!["']?[a-z][a-z0-9+.-]{1,9}://)(?:"([^"\n]{4,})"|'([^'\n]{4,})'|([^\s"']{4,}))""", re.I | re.A)
+#: Places on a map, which are hard to guess but no secret.
+_COORDINATES = re.compile(r"[-+]?\d{1,3}\.\d+°?[NSEW]?[,;/ ]+[-+]?\d{1,3}\.\d+°?[NSEW]?[.,;)]?", re.I)
 #: Kinds in listing order; ``value`` marks context values that are hard to guess.
 KINDS = (*(f[0] for f in FORMATS), "value")
 #: Eight characters without any pattern reach it.
@@ -141,7 +143,10 @@ def find_secrets(text: str, log10_guesses: float = LOG10_GUESSES, ranks: Mapping
             continue
         found += [Span(kind, m.start(), m.end(), None) for m in pattern.finditer(text) if len(m[group]) >= least]
     for m in CONTEXT.finditer(text) if assigned else ():
-        guesses = guess_cost(m[m.lastindex], ranks)
+        if _COORDINATES.fullmatch(m[m.lastindex]):
+            continue
+        # In quoted prose every word is easy to guess; a secret has a part that is not.
+        guesses = max((guess_cost(part, ranks) for part in m[m.lastindex].split()), default=0.0)
         if guesses >= log10_guesses:
             found.append(Span("value", *m.span(m.lastindex), guesses))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
