@@ -16,31 +16,37 @@ from loadcurve.llm.common import stored
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
-    return quality.apply_rules(docs).where("quality.kept").select(docs.columns)
+    """Drop the documents that break a quality rule; those with a NULL or empty text do."""
+    verdict = "quality"
+    while verdict in docs.columns:
+        verdict += "_"
+    return quality.apply_rules(docs, output=verdict).where(f"{verdict}.kept").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every class of near-duplicates."""
+    """Keep one document of every class of near-duplicates; texts without words are classes of their own."""
     found = near_duplicates.near_duplicates(docs).where("first")
     return found.select(*(F.col("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item."""
+    """Drop the documents that hold a passage of a benchmark item; texts without words stay."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = decontamination.find_benchmark_text(docs, benchmark, keep_text=True)
-    return found.where(F.size("found.hits") == 0).select(docs.columns)
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("doc")
+    found = decontamination.find_benchmark_text(docs.select(others, "text"), benchmark, keep_text=True)
+    return found.where(F.size("found.hits") == 0).select("doc.*", "text").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark."""
+    """Replace secrets in the texts by a mark and count ``n_chars`` anew, if there is such a column; NULL texts stay."""
     hidden = secret_scan.redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return hidden
     return hidden.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the texts and place them in sequences of 2048 ids."""
+    """Tokenize the texts and place them in sequences of 2048 ids; a NULL text is an empty one."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
