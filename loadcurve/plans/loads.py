@@ -2,13 +2,13 @@
 
 Temperatures are append-only past the high-water mark; coefficients are
 upserted over a seven-day look-back; the holiday calendar is always replaced.
-Replacements and upserts publish a new table version atomically; loads into a
-store's own temperatures table append only the new rows (see
-:class:`loadcurve.sources.store.TableStore`).
+Every load publishes a new table version atomically; loads into a store's own
+tables write only the months that change (see :class:`loadcurve.sources.store.TableStore`).
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,7 +26,7 @@ from loadcurve.schemas import COEFFICIENTS, MODEL_INPUTS, RECORD_SCHEMAS, TEMPER
 from loadcurve.session import use_utc
 from loadcurve.sources import pages as pg
 from loadcurve.sources import tables
-from loadcurve.sources.store import TableStore, read_csv_snapshot
+from loadcurve.sources.store import NO_MONTH, Months, TableStore, read_csv_snapshot
 
 DATASET_TABLES = {"temperature": "temperatures", "coefficient": "coefficients"}
 DATASET_SCHEMAS = {"temperature": TEMPERATURES, "coefficient": COEFFICIENTS}
@@ -126,13 +126,14 @@ def load_api_run(
     dataset: str,
     current: DataFrame | None = None,
     run_id: int | None = None,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Load one API run of a dataset into ``store`` and snapshot its cleaned batch as CSV.
 
     ``current`` is the table before the load (the store's own table when
     omitted, empty when absent). A failed run leaves it unchanged; a temperature run
-    that asks for a full refresh replaces it. Loading the
-    same run again changes nothing.
+    that asks for a full refresh replaces it, and so does any run with ``full_refresh``.
+    Loading the same run again changes nothing.
     """
     use_utc(spark)
     runs = tables.fetch_runs(spark, data_dir)
@@ -145,7 +146,7 @@ def load_api_run(
     # kept for the table write and the snapshot instead of being rebuilt.
     failed = F.lit(bool(spark.range(1).select(failed).head()[0]))
     batch = batch.persist()
-    refresh = dataset == "temperature" and bool(runs.where(F.col("run_id") == F.lit(run_id)).agg(F.max("full_refresh")).head()[0])
+    refresh = full_refresh or dataset == "temperature" and bool(runs.where(F.col("run_id") == F.lit(run_id)).agg(F.max("full_refresh")).head()[0])
     if current is None:
         apply_run_to_store(store, dataset, batch, failed, refresh)
     elif refresh:
@@ -157,22 +158,13 @@ def load_api_run(
     return store.read_or_empty(table, schema)
 
 
-def _append_to_store(store: TableStore, batch: DataFrame, failed: Column) -> str:
-    """Load a temperature batch into the store's own table, writing only what it adds.
-
-    A failed run writes nothing; a table without a mark is replaced by the
-    batch; otherwise only the rows past the mark are appended.
-    """
-    spark = store.spark
-    stored = store.read("temperatures", TEMPERATURES)
-    mark = None if stored is None else stored.select(F.max("timestamp")).head()[0]
-    if spark.range(1).select(failed).head()[0]:
-        return store.current_version("temperatures") or store.publish(
-            "temperatures", spark.createDataFrame([], TEMPERATURES)
-        )
-    if mark is None:
-        return store.publish("temperatures", batch)
-    return store.append("temperatures", batch.where(F.col("timestamp") > F.lit(mark)))
+def _stored_months(store: TableStore, table: str) -> Months | None:
+    """The months of a stored table; one that was stored whole is cut into months first."""
+    months = store.months(table)
+    if months is None and store.exists(table):
+        store.publish_months(table, store.read(table))
+        months = store.months(table)
+    return months
 
 
 def apply_run_to_store(
@@ -180,17 +172,24 @@ def apply_run_to_store(
 ) -> str:
     """Apply one run's cleaned batch to the store's own table; returns the current version.
 
-    A failed run changes nothing. A full refresh replaces the table with the
-    batch. Otherwise temperatures append the rows past the mark (only those
-    rows are written) and coefficients publish the look-back upsert.
+    A failed run changes nothing. A full refresh, or a table without a mark, is replaced by
+    the batch. Otherwise temperatures add the rows past the mark, and coefficients upsert
+    the months of the look-back window; all older months stay as they are, unread. The mark
+    is kept with the version, so no stored row is read to find it.
     """
     table, schema = DATASET_TABLES[dataset], DATASET_SCHEMAS[dataset]
-    if full_refresh:
-        current = store.read_or_empty(table, schema)
-        return store.publish(table, current.where(failed).unionByName(batch.where(~failed)))
+    if store.spark.range(1).select(failed).head()[0]:
+        return store.current_version(table) or store.publish_months(table, store.spark.createDataFrame([], schema))
+    batch = batch.select(*schema.fieldNames())
+    months = None if full_refresh else _stored_months(store, table)
+    if months is None or months.mark is None:
+        return store.publish_months(table, batch)
     if dataset == "temperature":
-        return _append_to_store(store, batch, failed)
-    return store.publish(table, apply_batch(store.read_or_empty(table, schema), batch, dataset, failed))
+        return store.publish_months(table, batch.where(F.col("timestamp") > F.timestamp_micros(F.lit(months.mark))), replaced=())
+    day = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=months.mark)).date() - dt.timedelta(days=inc.LOOKBACK_DAYS)
+    touched = {month for month, _ in months.parts if month != NO_MONTH and month >= f"{day:%Y-%m}"}
+    # The window's months hold the mark, so the upsert finds the same cutoff as in the whole table.
+    return store.publish_months(table, inc.upsert_lookback(store.read_months(months, touched), batch), replaced=touched)
 
 
 def apply_api_runs(spark: SparkSession, data_dir: str, store: TableStore, dataset: str) -> DataFrame:

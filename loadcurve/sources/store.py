@@ -7,13 +7,19 @@ leaves the previous version current. Dropping a table publishes an empty
 tombstone version; no earlier data is deleted here (retention is left to the
 operator of the storage).
 
+A table cut into months writes only the months that change: its versions are lists
+of month folders, most of them shared with the version before.
+
 Works on any Hadoop-compatible file system (HDFS, cloud object stores, local
 disk) through the session's Hadoop configuration. One writer per table.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +30,17 @@ DROPPED = "_DROPPED"
 # Behind a version's folder name: the folder of rows appended to it.
 ADDED = ".added"
 VERSION_PREFIX = "v="
+# In a version's folder: the list of the month folders that it consists of.
+MONTHS = "_MONTHS"
+NO_MONTH = "none"
+
+
+class Months(NamedTuple):
+    """A version cut into months: its schema, its greatest instant (microseconds), and the folders of each month."""
+
+    schema: T.StructType
+    mark: int | None
+    parts: list[tuple[str, str]]
 
 
 class TableStore:
@@ -82,6 +99,8 @@ class TableStore:
         path = self.current_version(table)
         if path is None:
             return None
+        if months := self._months(path):
+            return self.read_months(months._replace(schema=schema or months.schema))
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -95,6 +114,53 @@ class TableStore:
         found = [str(status.getPath()) for status in self._fs(version).listStatus(folder)]
         return sorted(path for path in found if self.path_exists(f"{path}/{SUCCESS}"))
 
+    def _months(self, version: str) -> Months | None:
+        path = self._path(f"{version}/{MONTHS}")
+        if not self._fs(version).exists(path):
+            return None
+        stream = self._fs(version).open(path)
+        try:
+            saved = json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+        return Months(T.StructType.fromJson(saved["schema"]), saved["mark"], [tuple(p) for p in saved["parts"]])
+
+    def months(self, table: str) -> Months | None:
+        """The current version's list of months; None if the table is absent or not cut into months."""
+        path = self.current_version(table)
+        return path and self._months(path)
+
+    def read_months(self, months: Months, only: Collection[str] | None = None) -> DataFrame:
+        """The rows of all months, or of ``only`` those named; no other folder is read."""
+        paths = [f"{self.root}/{path}" for month, path in months.parts if only is None or month in only]
+        return self.spark.read.schema(months.schema).parquet(*paths) if paths else self.spark.createDataFrame([], months.schema)
+
+    def publish_months(self, table: str, df: DataFrame, replaced: Collection[str] | None = None, column: str = "timestamp") -> str:
+        """Publish a version with the rows of ``df`` in place of the months ``replaced`` (all by default).
+
+        Months look like '2024-01'; rows without an instant are in the month 'none'. Months
+        of ``df`` that are not replaced get its rows added. The folders of all other months
+        are taken over as they are. The version shows once its list is written, so a stop
+        before that leaves the table as it was.
+        """
+        before = self.months(table)
+        kept = [p for p in before.parts if p[0] not in replaced] if before and replaced is not None else []
+        folder = f"months/{table}/{uuid.uuid4().hex}"
+        target = f"{self.root}/{folder}"
+        month = F.coalesce(F.date_format(column, "yyyy-MM"), F.lit(NO_MONTH))
+        df.withColumn("_month", month).hint("rebalance", "_month").write.partitionBy("_month").parquet(target)
+        names = [status.getPath().getName() for status in self._fs(target).listStatus(self._path(target)) if status.isDirectory()]
+        new = Months(df.schema, None, [(name.removeprefix("_month="), f"{folder}/{name}") for name in sorted(names)])
+        marks = [self.read_months(new).agg(F.unix_micros(F.max(column))).head()[0], before.mark if kept else None]
+        mark = max((m for m in marks if m is not None), default=None)
+        numbers = self._version_numbers(table)
+        path = self.version_dir(table, (numbers[-1] + 1) if numbers else 1)
+        stream = self._fs(path).create(self._path(f"{path}/{MONTHS}"), False)
+        stream.write(bytearray(json.dumps({"schema": df.schema.jsonValue(), "mark": mark, "parts": kept + new.parts}).encode()))
+        stream.close()
+        self._touch(f"{path}/{SUCCESS}")
+        return path
+
     def read_or_empty(self, table: str, schema: T.StructType) -> DataFrame:
         df = self.read(table, schema)
         return df if df is not None else self.spark.createDataFrame([], schema)
