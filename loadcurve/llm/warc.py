@@ -8,6 +8,7 @@ import html
 import re
 import uuid
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 
 from loadcurve.llm.common import map_batches
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>|<!doctype[^>]*>", re.I | re.S)
+_HIDDEN = re.compile(r"(<!--)|<!doctype[^>]*>|<(script|style|noscript|template|head)\b", re.I | re.A)
+#: What ends each hidden part.
+_ENDS = {"<!--": re.compile("-->")} | {
+    name: re.compile(rf"</{name}\s*>", re.I | re.A) for name in ("script", "style", "noscript", "template", "head")}
 _BLOCK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|section|article|nav|footer|header|title|blockquote|pre|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
-_LANG = re.compile(r"<html[^>]*\blang=[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*\bhref=[\"']?([^\"'\s>]+)", re.I)
+_TITLE, _TITLE_END = re.compile(r"<title[^>]*>", re.I), re.compile(r"</title", re.I)
+_HTML, _LANG = re.compile(r"<html[^>]*>", re.I), re.compile(r"<html[^>]*\blang=[\"']?([\w-]+)", re.I)
+_ANCHOR, _LINK = re.compile(r"<a\b[^>]*>", re.I), re.compile(r"<a\b[^>]*\bhref=[\"']?([^\"'\s>]+)", re.I)
 _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 
 #: Source headers that a derived record repeats.
@@ -74,13 +78,61 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _closed(page: str) -> str:
+    """``page`` up to its last ``>``: there, every tag that opens also ends, so no pattern searches the rest in vain."""
+    return page[: page.rfind(">") + 1]
+
+
+def _replace(tags: re.Pattern, new: str, page: str) -> str:
+    closed = _closed(page)
+    return tags.sub(new, closed) + page[len(closed) :]
+
+
+def _visible(page: str) -> str:
+    """``page`` without comments, scripts and the like; a part that never ends stays.
+
+    An end that is missing once is missing for all later parts of its kind, so the
+    page is read once per kind, however many parts it opens.
+    """
+    closed = _closed(page)
+    kept, start, at, endless = [], 0, 0, set()
+    while found := _HIDDEN.search(closed, at):
+        at = found.end()
+        kind = (found[1] or found[2] or "").lower()
+        if kind in endless:
+            continue
+        if kind:
+            end = _ENDS[kind].search(closed, at)
+            if end is None:
+                endless.add(kind)
+                continue
+            at = end.end()
+        kept.append(closed[start : found.start()])
+        start = at
+    return " ".join([*kept, page[start:]])
+
+
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, one line for each block of text."""
-    text = _TAG.sub(" ", _BLOCK.sub("\n", _HIDDEN.sub(" ", page)))
+    text = _replace(_TAG, " ", _replace(_BLOCK, "\n", _visible(page)))
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def _in_tags(tags: re.Pattern, value: re.Pattern, page: str) -> Iterator[str]:
+    """The value that each of the tags holds, if any."""
+    for tag in tags.finditer(_closed(page)):
+        if found := value.match(page, tag.start(), tag.end()):
+            yield found[1]
+
+
+def page_title(page: str) -> str:
+    """The first title of an HTML page on one line; empty without one."""
+    start = _TITLE.search(_closed(page))
+    end = _TITLE_END.search(page, start.end()) if start else None
+    return " ".join(html.unescape(page[start.end() : end.start()]).split()) if end else ""
+
+
 def _unchunked(data: bytes, partial: bool) -> bytes:
     """The body without its chunk sizes; ``partial`` allows an early end."""
     chunks, at = [], 0
@@ -152,14 +204,13 @@ def derive(source: Record) -> list[Record]:
     except LookupError:
         page = content.decode("utf-8", "replace")
     text = plain_text(page).encode()
-    title, lang = _TITLE.search(page), _LANG.search(page)
     about = {
         "http-status": http[0].split(" ", 2)[1] if http[0].count(" ") else "",
-        "title": " ".join(html.unescape(title[1]).split()) if title else "",
-        "languages": lang[1] if lang else "",
+        "title": page_title(page),
+        "languages": next(_in_tags(_HTML, _LANG, page), ""),
         "text-length": str(len(text)),
     }
-    outlinks = "".join(f"outlink: {html.unescape(link)}\r\n" for link in _LINK.findall(page))
+    outlinks = "".join(f"outlink: {html.unescape(link)}\r\n" for link in _in_tags(_ANCHOR, _LINK, page))
     headers = [*((f"http-{k}", v) for k, v in sent), *((f"source-{k.lower()}", v) for k, v in source.headers.items())]
     metadata = ("".join(f"{k}: {v}\r\n" for k, v in [*(x for x in about.items() if x[1]), *headers]) + outlinks).encode()
     origin = source.headers.get("WARC-Record-ID", "")
