@@ -23,18 +23,27 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 class Template(NamedTuple):
-    """``text`` of a license notice; ``phrase`` asks for all its words on end instead of most of them in a block."""
+    """``text`` of a license notice; ``phrase`` asks for all its words on end instead of most of them in a block.
+
+    Short texts need ``phrase``: a few common words also meet by chance. ``name`` marks
+    the phrases whose places are counted.
+    """
 
     label: str
     text: str
     phrase: bool = False
+    name: bool = False
 
 
-#: License names, then the usual one-sentence notices of common licenses.
+#: License names, then short marks, then the usual sentences of common licenses.
 TEMPLATES = (
-    Template("mit", "mit license", phrase=True),
-    Template("apache", "apache license", phrase=True),
-    Template("gpl", "general public license", phrase=True),
+    Template("mit", "mit license", phrase=True, name=True),
+    Template("apache", "apache license", phrase=True, name=True),
+    Template("gpl", "general public license", phrase=True, name=True),
+    Template("cc-by", "Creative Commons Attribution 4.0 International", phrase=True),
+    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike 4.0 International", phrase=True),
+    Template("cc-by-sa", "CC BY-SA", phrase=True),
+    Template("cc-by-nc", "CC BY-NC", phrase=True),
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                     "associated documentation files, to deal in the Software without restriction"),
     Template("apache", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance "
@@ -44,9 +53,11 @@ TEMPLATES = (
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                     "provided that the following conditions are met"),
     Template("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("cc-by", "Creative Commons Attribution 4.0 International License"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-nc", "CC BY-NC"),
+    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                    "hereby granted"),
+    Template("unlicense", "This is free and unencumbered software released into the public domain"),
+    Template("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+                     "be held liable for any damages arising from the use of this software"),
 )
 
 
@@ -67,7 +78,7 @@ def find_templates(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, t
     Blocks start every ``step`` words and span two steps, where a step is the longest
     template, so a notice always lies within one block. Returns a row per match with
     ``row`` (number of the input row), ``n_words``, ``start`` (the block's first word),
-    ``label``, ``phrase``, ``containment`` and ``places`` (starts of the phrase, each in one
+    ``label``, ``phrase``, ``name``, ``containment`` and ``places`` (starts of the phrase, each in one
     block only), plus one row with a NULL label for each document without a match; other
     columns of ``docs`` are kept under ``doc``. NULL text is empty.
     """
@@ -84,8 +95,8 @@ def find_templates(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, t
     for i, (t, words) in enumerate(split.items()):
         tokens = sorted(set(words), key=rank.__getitem__)
         least = len(tokens) if t.phrase else math.ceil(threshold * len(tokens) - 1e-9)
-        rows += [(word, i, at, least, t.label, t.phrase, tokens, words) for at, word in enumerate(tokens[: len(tokens) - least + 1])]
-    prefixes = spark.createDataFrame(rows, "word string, template int, at int, least int, label string, phrase boolean, "
+        rows += [(word, i, at, least, t.label, t.phrase, t.name, tokens, words) for at, word in enumerate(tokens[: len(tokens) - least + 1])]
+    prefixes = spark.createDataFrame(rows, "word string, template int, at int, least int, label string, phrase boolean, name boolean, "
                                            "tokens array<string>, phrase_words array<string>")
     rare = _strings(sorted({r[0] for r in rows}))
     step = max(map(len, split.values()))
@@ -117,7 +128,7 @@ def find_templates(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, t
     places = F.when(match & F.col("phrase") & (F.size("words") >= length), F.transform(places, lambda p: F.col("start") + p - 1))
     joined = joined.withColumn("places", places)
     match = match & (~F.col("phrase") | (F.size("places") > 0))
-    return joined.select("row", "doc", "n_words", "start", F.when(match, F.col("label")).alias("label"), "phrase",
+    return joined.select("row", "doc", "n_words", "start", F.when(match, F.col("label")).alias("label"), "phrase", "name",
                          F.when(match, F.size(common) / n).alias("containment"), "places")
 
 
@@ -129,11 +140,12 @@ def template_words(text: str) -> list[str]:
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """One row per document: n_words, the places of license names, and the labels of all templates found.
 
-    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` come from the phrases,
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` come from the license names,
     ``labels`` and ``score`` (the largest containment, 0 without a match) from all templates.
     Repeated input rows give repeated results.
     """
     found = find_templates(docs, templates, threshold)
+    named = F.when(F.col("name") & F.col("label").isNotNull(), F.col("places"))
 
     def labels(c: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(c)), ",")
@@ -141,10 +153,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     return found.groupBy("row").agg(
         F.first("doc.doc_id").alias("doc_id"),
         F.first("n_words").alias("n_words"),
-        F.coalesce(F.sum(F.when(F.col("label").isNotNull(), F.greatest(F.size("places"), F.lit(0)))), F.lit(0)).cast("bigint").alias("n_base"),
-        F.min(F.array_min("places")).cast("bigint").alias("first_word"),
-        F.max(F.array_max("places")).cast("bigint").alias("last_word"),
-        labels(F.when(F.col("phrase"), F.col("label"))).alias("base_labels"),
+        F.coalesce(F.sum(F.greatest(F.size(named), F.lit(0))), F.lit(0)).cast("bigint").alias("n_base"),
+        F.min(F.array_min(named)).cast("bigint").alias("first_word"),
+        F.max(F.array_max(named)).cast("bigint").alias("last_word"),
+        labels(F.when(F.col("name"), F.col("label"))).alias("base_labels"),
         labels(F.col("label")).alias("labels"),
         F.coalesce(F.max("containment"), F.lit(0.0)).alias("score"),
     ).drop("row")
