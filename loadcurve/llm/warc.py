@@ -8,7 +8,6 @@ import html
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,8 +23,9 @@ _ENDS = {"<!--": re.compile("-->")} | {
 _BLOCK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|section|article|nav|footer|header|title|blockquote|pre|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _TITLE, _TITLE_END = re.compile(r"<title[^>]*>", re.I), re.compile(r"</title", re.I)
-_HTML, _LANG = re.compile(r"<html[^>]*>", re.I), re.compile(r"<html[^>]*\blang=[\"']?([\w-]+)", re.I)
-_ANCHOR, _LINK = re.compile(r"<a\b[^>]*>", re.I), re.compile(r"<a\b[^>]*\bhref=[\"']?([^\"'\s>]+)", re.I)
+# A tag without the value is read as a whole, so that no part of it is tried again.
+_LANG = re.compile(r"<html(?:[^>]*\blang=[\"']?([\w-]+)|[^>]*>)", re.I)
+_LINK = re.compile(r"<a\b(?:[^>]*\bhref=[\"']?([^\"'\s>]+)|[^>]*>)", re.I)
 _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 
 #: Source headers that a derived record repeats.
@@ -119,13 +119,6 @@ def plain_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def _in_tags(tags: re.Pattern, value: re.Pattern, page: str) -> Iterator[str]:
-    """The value that each of the tags holds, if any."""
-    for tag in tags.finditer(_closed(page)):
-        if found := value.match(page, tag.start(), tag.end()):
-            yield found[1]
-
-
 def page_title(page: str) -> str:
     """The first title of an HTML page on one line; empty without one."""
     start = _TITLE.search(_closed(page))
@@ -207,10 +200,10 @@ def derive(source: Record) -> list[Record]:
     about = {
         "http-status": http[0].split(" ", 2)[1] if http[0].count(" ") else "",
         "title": page_title(page),
-        "languages": next(_in_tags(_HTML, _LANG, page), ""),
+        "languages": next(filter(None, _LANG.findall(_closed(page))), ""),
         "text-length": str(len(text)),
     }
-    outlinks = "".join(f"outlink: {html.unescape(link)}\r\n" for link in _in_tags(_ANCHOR, _LINK, page))
+    outlinks = "".join(f"outlink: {html.unescape(link)}\r\n" for link in _LINK.findall(_closed(page)) if link)
     headers = [*((f"http-{k}", v) for k, v in sent), *((f"source-{k.lower()}", v) for k, v in source.headers.items())]
     metadata = ("".join(f"{k}: {v}\r\n" for k, v in [*(x for x in about.items() if x[1]), *headers]) + outlinks).encode()
     origin = source.headers.get("WARC-Record-ID", "")
