@@ -17,6 +17,7 @@ from loadcurve.plans.common import (
 from loadcurve.session import use_utc
 from loadcurve.sources import pages as pg
 from loadcurve.sources import tables
+from loadcurve.sources.completion import run_gaps
 
 
 def parse_temperature_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +135,11 @@ def profile_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_rows",
         F.coalesce(F.col("raw_name") == clean_profile("raw_name"), F.lit(False)).alias("is_clean"),
     )
+
+
+def complete_api_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every API run against the record total that the feed announces, with the pages it still lacks.
+
+    :func:`loadcurve.sources.completion.complete_runs` fetches those pages.
+    """
+    return run_gaps(tables.feed_pages(spark, data_dir), tables.fetch_runs(spark, data_dir))
