@@ -18,6 +18,7 @@ JOB_MODULES = (
     "loadcurve.plans.calendars",
     "loadcurve.plans.ingest",
     "loadcurve.plans.loads",
+    "loadcurve.plans.catch_up",
     "loadcurve.plans.quality",
     "loadcurve.plans.reconcile",
     "loadcurve.plans.analytics",

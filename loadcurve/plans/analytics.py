@@ -325,7 +325,9 @@ def weather_corrected_load(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("trl").isNotNull() & F.col("tnl").isNotNull() & (F.col("trl") != NO_TEMPERATURE) & (F.col("tnl") != NO_TEMPERATURE)
     )
     profiles = _profiles(spark, data_dir).where(F.col("cp").isNotNull() & (F.col("cp") != NO_COEFFICIENT))
-    rows = profiles.join(temperatures, "timestamp")
+    # The joined rows give the slopes and are corrected by them: stored once, not built twice.
+    checkpoint_dir(spark)
+    rows = profiles.join(temperatures, "timestamp").select("timestamp", "sous_profil", "cp", "trl", "tnl").checkpoint()
     varies = F.max("trl") > F.min("trl")
     slopes = rows.groupBy("sous_profil").agg(F.when(varies, F.regr_slope("cp", "trl")).otherwise(0.0).alias("_slope"))
     corrected = F.col("cp") + F.col("_slope") * (F.col("tnl") - F.col("trl"))

@@ -30,6 +30,9 @@ from loadcurve.sources.store import NO_MONTH, Months, TableStore, read_csv_snaps
 
 DATASET_TABLES = {"temperature": "temperatures", "coefficient": "coefficients"}
 DATASET_SCHEMAS = {"temperature": TEMPERATURES, "coefficient": COEFFICIENTS}
+#: The tables that a run leaves behind, and the set in which it publishes them together.
+STORED_TABLES = ("temperatures", "coefficients", "holidays", FEATURE_TABLE)
+RUN_SET = "complete_runs"
 
 
 # -- batches -----------------------------------------------------------------
@@ -235,7 +238,8 @@ def refresh_pipeline(
     A full refresh drops temperatures, coefficients and holidays, so the
     loads start from empty tables; the feature table is kept until it is
     replaced. The three loads are independent Spark jobs submitted
-    concurrently; the features are built only after all three succeed.
+    concurrently; the features are built only after all three succeed, and
+    then all four tables are published as one set.
     """
     use_utc(spark)
     if full_refresh:
@@ -252,7 +256,9 @@ def refresh_pipeline(
         futures = [pool.submit(holidays), pool.submit(source("temperature")), pool.submit(source("coefficient"))]
         calendar, temperatures, coefficients = [f.result() for f in futures]
     features = build_model_inputs(temperatures, coefficients, calendar, calendar_match)
-    return spark.read.schema(MODEL_INPUTS).parquet(store.publish(FEATURE_TABLE, features))
+    path = store.publish(FEATURE_TABLE, features)
+    store.publish_set(RUN_SET, STORED_TABLES)
+    return spark.read.schema(MODEL_INPUTS).parquet(path)
 
 
 def refresh_all(spark: SparkSession, data_dir: str, years: Sequence[int] = DATA_YEARS) -> DataFrame:

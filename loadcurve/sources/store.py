@@ -33,6 +33,8 @@ VERSION_PREFIX = "v="
 # In a version's folder: the list of the month folders that it consists of.
 MONTHS = "_MONTHS"
 NO_MONTH = "none"
+# In the folder of a set: the table versions that belong together.
+VERSIONS = "_VERSIONS"
 
 
 class Months(NamedTuple):
@@ -43,6 +45,13 @@ class Months(NamedTuple):
     parts: list[tuple[str, str]]
 
 
+class TableSet(NamedTuple):
+    """Table versions that belong together: for each table its folder (None if absent) and those of its appends."""
+
+    versions: dict[str, tuple[str | None, list[str]]]
+    note: dict
+
+
 class TableStore:
     """Stored tables under one root folder."""
 
@@ -75,6 +84,18 @@ class TableStore:
                 numbers.append(int(name[len(VERSION_PREFIX) :]))
         return sorted(numbers)
 
+    def _write_json(self, path: str, value: object) -> None:
+        stream = self._fs(path).create(self._path(path), False)
+        stream.write(bytearray(json.dumps(value).encode()))
+        stream.close()
+
+    def _read_json(self, path: str):
+        stream = self._fs(path).open(self._path(path))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
     # -- layout ------------------------------------------------------------
     def table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -82,6 +103,10 @@ class TableStore:
     def version_dir(self, table: str, number: int) -> str:
         return f"{self.table_dir(table)}/{VERSION_PREFIX}{number:010d}"
 
+    def _next_version(self, table: str) -> str:
+        numbers = self._version_numbers(table)
+        return self.version_dir(table, (numbers[-1] + 1) if numbers else 1)
+
     def current_version(self, table: str) -> str | None:
         """Folder of the newest committed version, or None if absent or dropped."""
         for number in reversed(self._version_numbers(table)):
@@ -97,14 +122,40 @@ class TableStore:
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The current version, or None when the table is absent or dropped."""
         path = self.current_version(table)
-        if path is None:
-            return None
+        return None if path is None else self._read_version(path, self._additions(path), schema)
+
+    def _read_version(self, path: str, additions: list[str], schema: T.StructType | None) -> DataFrame:
         if months := self._months(path):
             return self.read_months(months._replace(schema=schema or months.schema))
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path, *self._additions(path))
+        return reader.parquet(path, *additions)
+
+    def publish_set(self, name: str, tables: Collection[str], note: dict | None = None) -> None:
+        """Record the current versions of ``tables`` as belonging together, with a ``note`` that JSON can hold.
+
+        The set shows as a whole or not at all. Later loads write new versions, so those who
+        read the tables through the set keep seeing the same rows until the next set.
+        """
+        versions = {}
+        for table in tables:
+            path = self.current_version(table)
+            added = self._additions(path) if path else []
+            versions[table] = (path and path.removeprefix(self.root), added)
+        path = self._next_version(name)
+        self._write_json(f"{path}/{VERSIONS}", {"versions": versions, "note": note or {}})
+        self._touch(f"{path}/{SUCCESS}")
+
+    def latest_set(self, name: str) -> TableSet | None:
+        """The newest set called ``name``; None before the first."""
+        path = self.current_version(name)
+        return path and TableSet(**self._read_json(f"{path}/{VERSIONS}"))
+
+    def read_from(self, tables: TableSet, table: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """A table as it was when the set was published; None if it was absent."""
+        path, added = tables.versions[table]
+        return None if path is None else self._read_version(f"{self.root}{path}", added, schema)
 
     def _additions(self, version: str) -> list[str]:
         """Folders of the appends to a version that were committed as a whole."""
@@ -115,14 +166,9 @@ class TableStore:
         return sorted(path for path in found if self.path_exists(f"{path}/{SUCCESS}"))
 
     def _months(self, version: str) -> Months | None:
-        path = self._path(f"{version}/{MONTHS}")
-        if not self._fs(version).exists(path):
+        if not self.path_exists(f"{version}/{MONTHS}"):
             return None
-        stream = self._fs(version).open(path)
-        try:
-            saved = json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        saved = self._read_json(f"{version}/{MONTHS}")
         return Months(T.StructType.fromJson(saved["schema"]), saved["mark"], [tuple(p) for p in saved["parts"]])
 
     def months(self, table: str) -> Months | None:
@@ -153,11 +199,8 @@ class TableStore:
         new = Months(df.schema, None, [(name.removeprefix("_month="), f"{folder}/{name}") for name in sorted(names)])
         marks = [self.read_months(new).agg(F.unix_micros(F.max(column))).head()[0], before.mark if kept else None]
         mark = max((m for m in marks if m is not None), default=None)
-        numbers = self._version_numbers(table)
-        path = self.version_dir(table, (numbers[-1] + 1) if numbers else 1)
-        stream = self._fs(path).create(self._path(f"{path}/{MONTHS}"), False)
-        stream.write(bytearray(json.dumps({"schema": df.schema.jsonValue(), "mark": mark, "parts": kept + new.parts}).encode()))
-        stream.close()
+        path = self._next_version(table)
+        self._write_json(f"{path}/{MONTHS}", {"schema": df.schema.jsonValue(), "mark": mark, "parts": kept + new.parts})
         self._touch(f"{path}/{SUCCESS}")
         return path
 
@@ -174,8 +217,7 @@ class TableStore:
         files) while adaptive execution splits a large partition over
         several tasks.
         """
-        numbers = self._version_numbers(table)
-        path = self.version_dir(table, (numbers[-1] + 1) if numbers else 1)
+        path = self._next_version(table)
         if partition_by:
             df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
