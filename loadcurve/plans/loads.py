@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from loadcurve.schemas import COEFFICIENTS, MODEL_INPUTS, RECORD_SCHEMAS, TEMPER
 from loadcurve.session import use_utc
 from loadcurve.sources import pages as pg
 from loadcurve.sources import tables
-from loadcurve.sources.store import NO_MONTH, Months, TableStore, read_csv_snapshot
+from loadcurve.sources.store import NO_MONTH, Changes, Months, TableStore, read_csv_snapshot
 
 DATASET_TABLES = {"temperature": "temperatures", "coefficient": "coefficients"}
 DATASET_SCHEMAS = {"temperature": TEMPERATURES, "coefficient": COEFFICIENTS}
@@ -58,27 +59,32 @@ def _project(records: DataFrame, dataset: str) -> DataFrame:
     return records.select("*", ts, F.col("coefficient_ajuste").alias("cp"))
 
 
-def api_run_batch(pages: DataFrame, runs: DataFrame, run_id: int | None, dataset: str) -> tuple[DataFrame, Column]:
-    """The cleaned batch of one API run, and whether the run failed.
+def api_run_batches(pages: DataFrame, runs: DataFrame, dataset: str) -> tuple[DataFrame, DataFrame]:
+    """The cleaned batches of API runs (``run_id`` and the stored columns), and the runs' page scans.
 
-    Takes the latest attempt of each page inside the run's scan, flattens the
+    Takes the latest attempt of each page inside a run's scan, flattens the
     records in page then array order, parses the instant, and keeps the first
-    record per timestamp (NULL is one group). The run fails when its scan
-    meets a broken page; the flag is a scalar subquery.
+    record per run and timestamp (NULL is one group). ``pages`` holds pages of these runs
+    only. A run whose scan meets a broken page (``bad_page_no``) has failed.
     """
     value_cols = [c for c in DATASET_SCHEMAS[dataset].fieldNames() if c != "timestamp"]
-    run_pages = pages.where(F.col("run_id") == F.lit(run_id))
-    run = runs.where(F.col("run_id") == F.lit(run_id))
-    decoded = pg.decode_pages(run_pages, RECORD_SCHEMAS[dataset])
-    scans = pg.run_scans(decoded.select("run_id", "page_no", "page_id", "status", "n_records"), run)
+    decoded = pg.decode_pages(pages, RECORD_SCHEMAS[dataset])
+    scans = pg.run_scans(decoded.select("run_id", "page_no", "page_id", "status", "n_records"), runs)
     latest = pg.latest_attempts(decoded.select("run_id", "page_no", "page_id")).join(
         scans.select("run_id", "scan_end"), "run_id"
     )
     chosen = latest.where(F.col("page_no") < F.col("scan_end")).select("page_id")
     records = pg.explode_records(decoded.join(chosen, "page_id", "left_semi"), dataset)
-    batch = first_arrival(_project(records, dataset), ["timestamp"], ["page_no", "pos"], value_cols)
+    batches = first_arrival(_project(records, dataset), ["run_id", "timestamp"], ["page_no", "pos"], value_cols)
+    return batches.select("run_id", *DATASET_SCHEMAS[dataset].fieldNames()), scans
+
+
+def api_run_batch(pages: DataFrame, runs: DataFrame, run_id: int | None, dataset: str) -> tuple[DataFrame, Column]:
+    """The cleaned batch of one API run, and whether the run failed (a scalar subquery); see :func:`api_run_batches`."""
+    of_run = F.col("run_id") == F.lit(run_id)
+    batch, scans = api_run_batches(pages.where(of_run), runs.where(of_run), dataset)
     failed = scans.select(F.max(F.col("bad_page_no").isNotNull())).scalar()
-    return batch.select(*DATASET_SCHEMAS[dataset].fieldNames()), F.coalesce(failed, F.lit(False))
+    return batch.drop("run_id"), F.coalesce(failed, F.lit(False))
 
 
 def run_failed(spark: SparkSession, data_dir: str, run_id: int, dataset: str) -> bool:
@@ -195,6 +201,68 @@ def apply_run_to_store(
     return store.publish_months(table, inc.upsert_lookback(store.read_months(months, touched), batch), replaced=touched)
 
 
+class RunStep(NamedTuple):
+    """One run of a sequence: its number in the order of application, and the table as it left it."""
+
+    number: int
+    run_id: int
+    failed: bool
+    table: Changes
+
+
+#: With so many folders of changes, the table's rows are written anew as one.
+MOST_PARTS = 50
+
+
+def table_as_changes(store: TableStore, dataset: str, version: str | None, number: int) -> Changes:
+    """A stored version (None: no table) to which runs from ``number`` on can add their changes."""
+    table, schema = DATASET_TABLES[dataset], DATASET_SCHEMAS[dataset]
+    if version is None:
+        return Changes(schema, None, number, number, [])
+    changes = store.version_changes(version)
+    if changes and len(changes.parts) < MOST_PARTS:
+        return changes
+    rows = store.read_version(version, schema).select(F.lit(number - 1).cast("long").alias("_run"), *schema.fieldNames())
+    part = store.write_changes(table, rows)
+    mark = store.read_change_rows(schema, [part]).agg(F.unix_micros(F.max("timestamp"))).head()[0]
+    return Changes(schema, mark, number - 1, number - 1, [part])
+
+
+def log_api_runs(
+    store: TableStore, dataset: str, pages: DataFrame, runs: DataFrame, order: Sequence[tuple[int, int, bool]], table: Changes
+) -> list[RunStep]:
+    """Write what each API run brings to ``table``, all runs in one pass, and return the table after each of them.
+
+    ``order`` lists number, run and full refresh in the order of application; ``pages`` and ``runs``
+    hold these runs. The table after a run is the same as when :func:`apply_run_to_store` applies them one by
+    one: which rows a run brings depends only on the greatest instant before it, and that
+    follows from one row per run. Nothing is published yet.
+    """
+    cols = DATASET_SCHEMAS[dataset].fieldNames()
+    batches, scans = api_run_batches(pages, runs, dataset)
+    batches = batches.persist()
+    failed = {r.run_id for r in scans.where(F.col("bad_page_no").isNotNull()).select("run_id").collect()}
+    newest = dict(map(tuple, batches.groupBy("run_id").agg(F.unix_micros(F.max("timestamp"))).collect()))
+    brought, steps = [], []
+    for number, run_id, refresh in order:
+        if run_id not in failed:
+            replaces = refresh or table.mark is None
+            brought.append((run_id, number, replaces, table.mark))
+            marks = [m for m in (newest.get(run_id), None if replaces else table.mark) if m is not None]
+            table = table._replace(mark=max(marks, default=None), first=number if replaces else table.first,
+                                   parts=[] if replaces else table.parts)
+        table = table._replace(last=number)
+        steps.append(RunStep(number, run_id, run_id in failed, table))
+    before = store.spark.createDataFrame(brought, "run_id long, _run long, _replaces boolean, _mark long")
+    mark = F.timestamp_micros("_mark")
+    fresh = F.col("timestamp") > mark if dataset == "temperature" else F.col("timestamp") >= inc.lookback_cutoff(mark)
+    part = store.write_changes(DATASET_TABLES[dataset], batches.join(F.broadcast(before), "run_id").where(F.col("_replaces") | fresh).select("_run", *cols))
+    if brought:
+        store.snapshot_csv(f"{DATASET_TABLES[dataset]}_batch", batches.where(F.col("run_id") == brought[-1][0]).select(*cols))
+    batches.unpersist()
+    return [step._replace(table=step.table._replace(parts=[*step.table.parts, part])) for step in steps]
+
+
 def apply_api_runs(spark: SparkSession, data_dir: str, store: TableStore, dataset: str) -> DataFrame:
     """Apply every API run of a dataset to the store's table, one run at a time in ``run_id`` order.
 

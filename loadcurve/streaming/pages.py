@@ -4,24 +4,22 @@ Every micro-batch of pages is appended to a landing folder partitioned by
 run. An API run is complete once as many of its pages have landed as its entry in
 the completions table says; neither time nor the end of the stream completes it.
 Complete runs are applied in ``run_id`` order, and an incomplete one holds back all
-later ones. Each is applied
-exactly as the batch load of that run (page scan, failure on a broken page,
+later ones. The runs that a
+micro-batch completes are decoded and compared in one pass, and give the same table as
+the batch load of one after the other (page scan, failure on a broken page,
 first record per instant, bootstrap, then append past the mark or seven-day
-look-back upsert; a full refresh replaces the table), reading only that run's
-landed pages. Each run is committed (a new table version, or appended files
-for temperatures) and then recorded in the run ledger, which a restart reads
-to skip runs already applied; re-applying the last run after a stop between
-those two writes changes nothing, because a load of the same run is
-idempotent.
+look-back upsert; a full refresh replaces the table), reading only these runs'
+landed pages. Each run then gets a table version of its own. The version names the run, so
+a restart goes on with the next one, and no run is applied twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.operators.dedup import first_arrival
-from loadcurve.plans.loads import DATASET_SCHEMAS, DATASET_TABLES, api_run_batch, apply_run_to_store
+from loadcurve.plans.loads import DATASET_SCHEMAS, DATASET_TABLES, log_api_runs, table_as_changes
 from loadcurve.session import use_utc, work_dir
 from loadcurve.sources import tables
 from loadcurve.sources.store import TableStore
@@ -50,14 +48,19 @@ class PageStreamLoader:
         self.ledger = f"{store.root}/run_ledger/{dataset}"
 
     # -- state ---------------------------------------------------------------
-    def landed_pages(self, run_id: int) -> DataFrame:
-        """The landed pages of one run; a page landed twice by a replayed micro-batch counts once."""
-        pages = self.spark.read.parquet(self.landing).where(F.col("run_id") == F.lit(run_id))
+    def landed_pages(self, runs: Column) -> DataFrame:
+        """The landed pages of some runs; a page landed twice by a replayed micro-batch counts once."""
+        pages = self.spark.read.parquet(self.landing).where(runs)
         values = [c for c in pages.columns if c not in ("page_id", "_batch_id")]
         return first_arrival(pages, ["page_id"], ["page_id"], values)
 
     def last_applied(self) -> int | None:
-        """The newest run in the ledger; runs are applied in order, so no earlier one is open."""
+        """The newest applied run; runs are applied in order, so no earlier one is open.
+
+        The table's version names it. A table that earlier releases streamed has a ledger of runs instead.
+        """
+        if changes := self.store.changes(self.table):
+            return changes.last
         if not self.store.path_exists(self.ledger):
             return None
         return self.spark.read.schema("run_id long").parquet(self.ledger).agg(F.max("run_id")).head()[0]
@@ -65,7 +68,7 @@ class PageStreamLoader:
     # -- steps ---------------------------------------------------------------
     def land(self, batch: DataFrame, batch_id: int) -> None:
         """Append a micro-batch of pages to the landing folder."""
-        batch.withColumn("_batch_id", F.lit(batch_id)).write.mode("append").partitionBy("run_id").parquet(self.landing)
+        batch.withColumn("_batch_id", F.lit(batch_id)).hint("rebalance", "run_id").write.mode("append").partitionBy("run_id").parquet(self.landing)
 
     def ready_runs(self) -> list[tuple[int, bool]]:
         """``(run_id, full_refresh)`` of the complete runs before the first incomplete one, in run order."""
@@ -81,17 +84,21 @@ class PageStreamLoader:
         ready = state if blocked is None else state.where(F.col("run_id") < F.lit(blocked))
         return [(r["run_id"], r["full_refresh"]) for r in ready.orderBy("run_id").collect()]
 
-    def apply_run(self, run_id: int, full_refresh: bool) -> None:
-        pages = self.landed_pages(run_id)
-        batch, failed = api_run_batch(pages, self.runs, run_id, self.dataset)
-        apply_run_to_store(self.store, self.dataset, batch, failed, full_refresh)
-        self.spark.createDataFrame([(run_id,)], "run_id long").write.mode("append").parquet(self.ledger)
+    def apply_runs(self, ready: list[tuple[int, bool]]) -> None:
+        """Write the changes of all ready runs in one pass, then publish the table after each run."""
+        among = F.col("run_id").between(ready[0][0], ready[-1][0])
+        before = table_as_changes(self.store, self.dataset, self.store.current_version(self.table), ready[0][0])
+        runs = self.runs.where(among)
+        pages = self.landed_pages(among).join(runs.select("run_id"), "run_id", "left_semi")
+        order = [(run_id, run_id, refresh) for run_id, refresh in ready]
+        for step in log_api_runs(self.store, self.dataset, pages, runs, order, before):
+            self.store.publish_list(self.table, step.table)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         use_utc(batch.sparkSession)
         self.land(batch, batch_id)
-        for run_id, full_refresh in self.ready_runs():
-            self.apply_run(run_id, full_refresh)
+        if ready := self.ready_runs():
+            self.apply_runs(ready)
 
     def result(self) -> DataFrame:
         return self.store.read_or_empty(self.table, self.schema)
