@@ -14,7 +14,7 @@ RUNS = [(1, False, 503, [1]), (2, False, 200, [None]), (3, False, 200, [1, 2, No
         (6, True, 503, [30]), (7, True, 200, [5, 6, None]), (8, False, 200, [4, 6, 7])]
 
 
-@pytest.mark.parametrize("dataset", ["temperature"])
+@pytest.mark.parametrize("dataset", ["temperature", "coefficient"])
 def test_every_run_leaves_the_table_of_a_single_load(spark, scratch, dataset):
     def body(run_id, days):
         values = {"temperature_realisee_lissee_degc": float(run_id), "sous_profil": "P", "coefficient_ajuste": float(run_id)}
