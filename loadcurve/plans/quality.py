@@ -58,21 +58,26 @@ def coefficient_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id", "timestamp", clean_profile("sous_profil").alias("sous_profil"), "cp"
     )
     parsed = parsed.where(F.col("timestamp").isNotNull() & F.col("sous_profil").isNotNull())
-    # Exact copies share their record_id and values, so distinct counts and
-    # first/last by record_id are unaffected by them.
-    grouped = parsed.groupBy("timestamp", "sous_profil").agg(
-        F.count_distinct("record_id").alias("n_deliveries"),
-        (F.count_distinct("cp") + F.max(F.col("cp").isNull().cast("int"))).alias("n_values"),
-        F.min(F.struct("record_id", "cp")).alias("_first"),
-        F.max(F.struct("record_id", "cp")).alias("_last"),
+    # Exact copies share their record_id and values, so one row per record is left. The rows are
+    # dealt out first: hardly any are copies, and a scan task need not hold all of its own.
+    keys = ["timestamp", "sous_profil", "record_id"]
+    records = parsed.repartition(*keys).groupBy(*keys).agg(F.first("cp").alias("cp"))
+    per_value = records.groupBy("timestamp", "sous_profil", "cp").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("record_id").alias("_first"), F.max("record_id").alias("_last")
+    )
+    grouped = per_value.groupBy("timestamp", "sous_profil").agg(
+        F.sum("_n").alias("n_deliveries"),
+        F.count(F.lit(1)).alias("n_values"),
+        F.min_by("cp", "_first").alias("first_cp"),
+        F.max_by("cp", "_last").alias("last_cp"),
     )
     return grouped.where(F.col("n_deliveries") >= 2).select(
         "timestamp",
         "sous_profil",
         "n_deliveries",
-        F.col("n_values").cast("bigint").alias("n_values"),
-        F.col("_first.cp").alias("first_cp"),
-        F.col("_last.cp").alias("last_cp"),
+        "n_values",
+        "first_cp",
+        "last_cp",
     )
 
 
