@@ -77,3 +77,15 @@ def test_stops_change_no_row_and_readers_see_whole_days(spark, folder, monkeypat
     assert [tuple(r) for r in job.catch_up(spark, folder, store).orderBy("day").collect()] == expected
     assert store.latest_set(RUN_SET) == versions  # nothing was left to do
     assert store.read_from(whole, "temperatures").count() == 3  # the first day is still there
+
+
+def test_missed_days_are_read_in_one_pass(spark, folder, monkeypatch):
+    passes, log = [], job.log_api_runs
+
+    def counted(store, dataset, *rest):
+        passes.append(dataset)
+        return log(store, dataset, *rest)
+
+    monkeypatch.setattr(job, "log_api_runs", counted)
+    assert job.catch_up(spark, folder, TableStore(spark, f"{folder}/store")).count() == 4
+    assert sorted(passes) == ["coefficient", "temperature"]  # not one for each of eight runs

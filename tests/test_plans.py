@@ -70,3 +70,16 @@ def test_features_of_deduplicated_exports_read_each_export_once(spark, data_root
     plan = _plan(features.all_profile_features(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("temperature_normale_lissee_degc:double") == 1
     assert plan.count("coefficient_ajuste:double") == 1
+
+
+def test_date_parts_are_found_before_coefficients_multiply_the_rows(spark, data_root):
+    df = features.model_inputs_by_day(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("dayofyear")  # the plan lists the last step first
+
+
+def test_revisions_do_not_multiply_the_records(spark, data_root):
+    from loadcurve.plans.quality import coefficient_revisions
+
+    df = coefficient_revisions(spark, os.path.join(data_root, "sf0.001"))
+    assert "Expand" not in df._jdf.queryExecution().optimizedPlan().toString()
