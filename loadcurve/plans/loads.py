@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,30 +60,39 @@ def _project(records: DataFrame, dataset: str) -> DataFrame:
     return records.select("*", ts, F.col("coefficient_ajuste").alias("cp"))
 
 
-def api_run_batches(pages: DataFrame, runs: DataFrame, dataset: str) -> tuple[DataFrame, DataFrame]:
-    """The cleaned batches of API runs (``run_id`` and the stored columns), and the runs' page scans.
+def decode_run_pages(pages: DataFrame, dataset: str) -> DataFrame:
+    """Landed pages with their status and decoded records, without the body text."""
+    decoded = pg.decode_pages(pages, RECORD_SCHEMAS[dataset])
+    return decoded.select("page_id", "run_id", "page_no", "http_status", "status", "n_records", "_env")
+
+
+def page_scans(decoded: DataFrame, runs: DataFrame) -> DataFrame:
+    """Where each API run's page scan ends, and its first broken page (``bad_page_no``), with which the run has failed."""
+    scans = pg.run_scans(decoded.select("run_id", "page_no", "page_id", "status", "n_records"), runs)
+    return scans.select("run_id", "scan_end", "bad_page_no")
+
+
+def api_run_batches(decoded: DataFrame, scans: DataFrame, dataset: str) -> DataFrame:
+    """The cleaned batches of API runs: ``run_id`` and the stored columns.
 
     Takes the latest attempt of each page inside a run's scan, flattens the
     records in page then array order, parses the instant, and keeps the first
-    record per run and timestamp (NULL is one group). ``pages`` holds pages of these runs
-    only. A run whose scan meets a broken page (``bad_page_no``) has failed.
+    record per run and timestamp (NULL is one group).
     """
     value_cols = [c for c in DATASET_SCHEMAS[dataset].fieldNames() if c != "timestamp"]
-    decoded = pg.decode_pages(pages, RECORD_SCHEMAS[dataset])
-    scans = pg.run_scans(decoded.select("run_id", "page_no", "page_id", "status", "n_records"), runs)
-    latest = pg.latest_attempts(decoded.select("run_id", "page_no", "page_id")).join(
-        scans.select("run_id", "scan_end"), "run_id"
-    )
+    latest = pg.latest_attempts(decoded.select("run_id", "page_no", "page_id")).join(scans, "run_id")
     chosen = latest.where(F.col("page_no") < F.col("scan_end")).select("page_id")
     records = pg.explode_records(decoded.join(chosen, "page_id", "left_semi"), dataset)
     batches = first_arrival(_project(records, dataset), ["run_id", "timestamp"], ["page_no", "pos"], value_cols)
-    return batches.select("run_id", *DATASET_SCHEMAS[dataset].fieldNames()), scans
+    return batches.select("run_id", *DATASET_SCHEMAS[dataset].fieldNames())
 
 
 def api_run_batch(pages: DataFrame, runs: DataFrame, run_id: int | None, dataset: str) -> tuple[DataFrame, Column]:
     """The cleaned batch of one API run, and whether the run failed (a scalar subquery); see :func:`api_run_batches`."""
     of_run = F.col("run_id") == F.lit(run_id)
-    batch, scans = api_run_batches(pages.where(of_run), runs.where(of_run), dataset)
+    decoded = decode_run_pages(pages.where(of_run), dataset)
+    scans = page_scans(decoded, runs.where(of_run))
+    batch = api_run_batches(decoded, scans, dataset)
     failed = scans.select(F.max(F.col("bad_page_no").isNotNull())).scalar()
     return batch.drop("run_id"), F.coalesce(failed, F.lit(False))
 
@@ -239,8 +249,10 @@ def log_api_runs(
     follows from one row per run. Nothing is published yet.
     """
     cols = DATASET_SCHEMAS[dataset].fieldNames()
-    batches, scans = api_run_batches(pages, runs, dataset)
-    batches = batches.persist()
+    # Scans and batches read the pages many times over; each body is parsed once for all of them.
+    decoded = decode_run_pages(pages, dataset).persist()
+    scans = page_scans(decoded, runs).persist()
+    batches = api_run_batches(decoded, scans, dataset).persist()
     failed = {r.run_id for r in scans.where(F.col("bad_page_no").isNotNull()).select("run_id").collect()}
     newest = dict(map(tuple, batches.groupBy("run_id").agg(F.unix_micros(F.max("timestamp"))).collect()))
     brought, steps = [], []
@@ -253,13 +265,15 @@ def log_api_runs(
                                    parts=[] if replaces else table.parts)
         table = table._replace(last=number)
         steps.append(RunStep(number, run_id, run_id in failed, table))
-    before = store.spark.createDataFrame(brought, "run_id long, _run long, _replaces boolean, _mark long")
+    columns = pa.schema({"run_id": pa.int64(), "_run": pa.int64(), "_replaces": pa.bool_(), "_mark": pa.int64()})
+    before = store.spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in brought], columns))
     mark = F.timestamp_micros("_mark")
     fresh = F.col("timestamp") > mark if dataset == "temperature" else F.col("timestamp") >= inc.lookback_cutoff(mark)
     part = store.write_changes(DATASET_TABLES[dataset], batches.join(F.broadcast(before), "run_id").where(F.col("_replaces") | fresh).select("_run", *cols))
     if brought:
         store.snapshot_csv(f"{DATASET_TABLES[dataset]}_batch", batches.where(F.col("run_id") == brought[-1][0]).select(*cols))
-    batches.unpersist()
+    for kept in (batches, scans, decoded):
+        kept.unpersist()
     return [step._replace(table=step.table._replace(parts=[*step.table.parts, part])) for step in steps]
 
 

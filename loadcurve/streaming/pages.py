@@ -15,6 +15,8 @@ a restart goes on with the next one, and no run is applied twice.
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,9 +82,8 @@ class PageStreamLoader:
         complete = F.coalesce(F.coalesce("landed", F.lit(0)) >= F.col("page_count"), F.lit(False))
         state = expected.join(landed, "run_id", "left").select(
             "run_id", F.coalesce("full_refresh", F.lit(False)).alias("full_refresh"), complete.alias("complete"))
-        blocked = state.where(~F.col("complete")).agg(F.min("run_id")).head()[0]
-        ready = state if blocked is None else state.where(F.col("run_id") < F.lit(blocked))
-        return [(r["run_id"], r["full_refresh"]) for r in ready.orderBy("run_id").collect()]
+        in_order = sorted(state.collect(), key=lambda run: run["run_id"])
+        return [(run["run_id"], run["full_refresh"]) for run in takewhile(lambda run: run["complete"], in_order)]
 
     def apply_runs(self, ready: list[tuple[int, bool]]) -> None:
         """Write the changes of all ready runs in one pass, then publish the table after each run."""

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadcurve.plans.loads import DATASET_TABLES, api_run_batch, apply_run_to_store, log_api_runs, table_as_changes
 from loadcurve.schemas import FETCH_RUNS
@@ -36,3 +37,20 @@ def test_every_run_leaves_the_table_of_a_single_load(spark, scratch, dataset):
         apply_run_to_store(single, dataset, *api_run_batch(pages, runs, run_id, dataset), refresh)
         assert step.failed == (status != 200)
         assert sorted(together.read_changes(step.table).collect(), key=repr) == sorted(single.read(table).collect(), key=repr), run_id
+
+
+def test_each_page_is_parsed_once(spark, scratch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def body(run_id):
+        parsed.add(1)
+        return json.dumps({"results": [{"horodate": f"2025-01-{run_id:02d}T00:00:00Z", "sous_profil": "P", "coefficient_ajuste": 1.0}]})
+
+    runs = spark.createDataFrame([(i, "coefficient", "api", dt.datetime(2025, 2, 1), 100, 5, False, "completed") for i in range(1, 7)], FETCH_RUNS)
+    pages = runs.select(F.col("run_id").alias("page_id"), "run_id", F.lit(0).alias("page_no"), F.lit(200).alias("http_status"),
+                        body.asNondeterministic()("run_id").alias("body"))
+    store = TableStore(spark, scratch)
+    steps = log_api_runs(store, "coefficient", pages, runs, [(i, i, False) for i in range(1, 7)], table_as_changes(store, "coefficient", None, 1))
+    assert store.read_changes(steps[-1].table).count() == 6
+    assert parsed.value == 6
