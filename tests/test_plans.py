@@ -65,6 +65,18 @@ def test_instant_join_is_split_into_inner_and_anti_joins(spark):
     assert "LeftOuter" not in plan
 
 
+def test_repeated_instants_of_small_tables_are_shared_out_by_instant(spark):
+    from loadcurve.operators.features import join_coefficients
+
+    instants = spark.range(20).selectExpr("timestamp_seconds(id % 2) AS timestamp")
+    t = instants.selectExpr("timestamp", "1.0D AS trl", "2.0D AS tnl")
+    c = instants.selectExpr("timestamp", "'P' AS sous_profil", "1.0D AS cp")
+    pairs = join_coefficients(t, c)
+    inner = [line for line in _plan(pairs).splitlines() if "Join" in line and "Inner" in line]
+    assert len(inner) == 1 and "SortMergeJoin" in inner[0]
+    assert pairs.count() == 200
+
+
 def test_features_of_deduplicated_exports_read_each_export_once(spark, data_root):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = _plan(features.all_profile_features(spark, os.path.join(data_root, "sf0.001")))
