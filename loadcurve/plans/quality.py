coefficient_revisions: count records and values after one shuffle

Symptom: Three shuffles moved 463 MB for 6,060,150 records (0.08 GB of input), each nearly as large as the records themselves.
Evidence: Records were grouped by id, then by value, then by instant, with a shuffle for each; the groups hold 1.2 rows on average, so nothing shrank in between.
Fix: Copies of a record share its value, so both are counted over one shuffle by instant, sub-profile and value; a second one adds up sums per instant.
Effect: at 1 GB of input CPU 1430 -> 990 s, shuffle 4.53 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 48 -> 44 s, peak JVM execution memory of a task 1107 -> 470 MB; at 6 GB of input CPU 5480 -> 4513 s, shuffle 27.66 -> 16.67 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 4.76 GB, longest task 56 -> 51 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 1061 -> 930 s, shuffle 4.35 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 1107 -> 470 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions import clean_profile, is_on_grid, nearest_slot, parse_instant
@@ -54,22 +54,20 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coefficient_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instants and sub-profiles delivered at least twice, with how many distinct values they took."""
+    # Adding zero makes -0.0 the same value as 0.0.
     parsed = parsed_coefficients(spark, data_dir).select(
-        "record_id", "timestamp", clean_profile("sous_profil").alias("sous_profil"), "cp"
+        "record_id", "timestamp", clean_profile("sous_profil").alias("sous_profil"), (F.col("cp") + 0.0).alias("cp")
     )
     parsed = parsed.where(F.col("timestamp").isNotNull() & F.col("sous_profil").isNotNull())
-    # Exact copies share their record_id and values, so one row per record is left. The rows are
-    # dealt out first: hardly any are copies, and a scan task need not hold all of its own.
-    keys = ["timestamp", "sous_profil", "record_id"]
-    records = parsed.repartition(*keys).groupBy(*keys).agg(F.first("cp").alias("cp"))
-    per_value = records.groupBy("timestamp", "sous_profil", "cp").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("record_id").alias("_first"), F.max("record_id").alias("_last")
-    )
-    grouped = per_value.groupBy("timestamp", "sous_profil").agg(
-        F.sum("_n").alias("n_deliveries"),
-        F.count(F.lit(1)).alias("n_values"),
-        F.min_by("cp", "_first").alias("first_cp"),
-        F.max_by("cp", "_last").alias("last_cp"),
+    # Copies of a record share its value too, so one shuffle by value is enough to count both records
+    # and values. Each task sums up its part of an instant before the second shuffle.
+    of_value = Window.partitionBy("timestamp", "sous_profil", "cp").orderBy("record_id")
+    ranked = parsed.select("*", F.row_number().over(of_value).alias("_row"), F.rank().over(of_value).alias("_rank"))
+    grouped = ranked.groupBy("timestamp", "sous_profil").agg(
+        F.count_if(F.col("_row") == F.col("_rank")).alias("n_deliveries"),  # a copy has the rank of the row before
+        F.count_if(F.col("_row") == 1).alias("n_values"),
+        F.min_by("cp", "record_id").alias("first_cp"),
+        F.max_by("cp", "record_id").alias("last_cp"),
     )
     return grouped.where(F.col("n_deliveries") >= 2).select(
         "timestamp",

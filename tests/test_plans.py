@@ -95,3 +95,19 @@ def test_revisions_do_not_multiply_the_records(spark, data_root):
 
     df = coefficient_revisions(spark, os.path.join(data_root, "sf0.001"))
     assert "Expand" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_revisions_shuffle_the_records_once_and_sums_once(spark, scratch):
+    from loadcurve.plans.quality import coefficient_revisions
+
+    noon, one = "2024-01-01T12:00:00Z", "2024-01-01T13:00:00+01:00"  # the same instant
+    rows = [  # made up for the test: copies, repeated and missing values, keys in several spellings
+        (1, noon, "P", 0.0), (1, noon, "P", 0.0), (2, one, " p ", -0.0), (3, noon, "P", None), (4, noon, "P", None), (5, noon, "P", 2.0),
+        (6, noon, "Q", 1.0), (6, noon, "Q", 1.0), (7, noon, None, 1.0), (8, noon, None, 1.0), (9, "noon", "P", 1.0), (10, None, "P", 1.0),
+        (11, noon, "", None), (12, noon, " ", None)]
+    df = spark.createDataFrame(rows, "record_id long, horodate string, sous_profil string, coefficient_ajuste double")
+    df.write.parquet(f"{scratch}/coefficient_records.parquet")
+    found = coefficient_revisions(spark, scratch)
+    exchanges = [line for line in _plan(found).splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [("", 2, 1, None, None), ("P", 5, 3, 0.0, 2.0)]
