@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_left, bisect_right
+from collections.abc import Collection
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,8 +46,8 @@ def tables_by_day(before: Changes, steps: list[RunStep], ends: list[int]) -> lis
     return [after[max(bisect_right(numbers, end) - 1, 0)] for end in ends]
 
 
-def rows_by_day(store: TableStore, before: Changes, steps: list[RunStep], ends: list[int]) -> DataFrame:
-    """The rows of a table at the end of each day: ``_day`` (from 0) and the table's columns."""
+def rows_with_days(store: TableStore, before: Changes, steps: list[RunStep], ends: list[int]) -> DataFrame:
+    """The rows of a table with the days (from 0) at whose end it has them: from ``_from`` until before ``_until``."""
     by_day = tables_by_day(before, steps, ends)
     firsts = [table.first for table in by_day]
     # The day on which a run's rows came, and the one on which a later run had replaced the whole table.
@@ -57,19 +59,39 @@ def rows_by_day(store: TableStore, before: Changes, steps: list[RunStep], ends:
     later = Window.partitionBy("timestamp").orderBy("_run").rangeBetween(1, Window.unboundedFollowing)
     keyed = rows.where(F.col("timestamp").isNotNull()).withColumn("_until", F.least(F.min("_from").over(later), "_replaced"))
     rows = keyed.unionByName(rows.where(F.col("timestamp").isNull()).withColumn("_until", F.col("_replaced")))
-    day = F.explode(F.sequence("_from", F.col("_until") - 1)).alias("_day")
-    return rows.where(F.col("_from") < F.col("_until")).select(day, *before.schema.fieldNames())
+    return rows.where(F.col("_from") < F.col("_until")).select("_from", "_until", *before.schema.fieldNames())
 
 
-def features_by_day(spark: SparkSession, data_dir: str, loaded: dict[str, DataFrame], years: dict[int, int]) -> DataFrame:
-    """The feature tables of the days in ``years`` (day and its calendar year): ``_day`` and the ten columns."""
+def each_day(rows: DataFrame) -> DataFrame:
+    """Rows with days, once for each of their days (``_day``)."""
+    return rows.withColumn("_day", F.explode(F.sequence("_from", F.col("_until") - 1))).drop("_from", "_until")
+
+
+def count_by_day(rows: DataFrame, n_days: int) -> list[int]:
+    """How many rows there are at the end of each day, from how many come and go on it."""
+    moves = rows.select(F.explode(F.create_map("_from", F.lit(1), "_until", F.lit(-1))).alias("day", "n"))
+    change = dict(map(tuple, moves.groupBy("day").agg(F.sum("n")).collect()))
+    return list(accumulate(change.get(day, 0) for day in range(n_days)))
+
+
+def flagged_readings(spark: SparkSession, data_dir: str, readings: DataFrame, years: dict[int, int]) -> DataFrame:
+    """Readings with their days, holiday flags and date parts; ``years`` gives the calendar year of each day.
+
+    A day knows the holidays of its own year only, so the days of a reading are cut into years.
+    """
     flagged = []
-    for year in sorted(set(years.values())):  # a day knows the holidays of its own year only
-        days = spark.createDataFrame([(day,) for day in years if years[day] == year], "_day int")
-        readings = loaded["temperature"].join(F.broadcast(days), "_day", "left_semi")
-        flagged.append(join_calendar_at_midnight(readings, build_calendar(spark, data_dir, [year])))
-    # On one day an instant has at most one coefficient.
-    joined = with_date_parts(reduce(DataFrame.unionByName, flagged)).join(loaded["coefficient"], ["_day", "timestamp"], "left")
+    for year in sorted(set(years.values())):
+        days = [day for day in years if years[day] == year]
+        of_year = readings.withColumns({"_from": F.greatest("_from", F.lit(min(days))), "_until": F.least("_until", F.lit(max(days) + 1))})
+        flagged.append(join_calendar_at_midnight(of_year.where(F.col("_from") < F.col("_until")), build_calendar(spark, data_dir, [year])))
+    return with_date_parts(reduce(DataFrame.unionByName, flagged))
+
+
+def features_by_day(readings: DataFrame, coefficients: DataFrame, days: Collection[int]) -> DataFrame:
+    """The feature tables of ``days``, from flagged readings: ``_day`` and the ten columns."""
+    wanted = F.broadcast(readings.sparkSession.createDataFrame([(day,) for day in days], "_day int"))
+    # On one day an instant has at most one coefficient, so each reading gives one row.
+    joined = each_day(readings).join(wanted, "_day", "left_semi").join(each_day(coefficients), ["_day", "timestamp"], "left")
     return project_model_inputs(joined, "_day")
 
 
@@ -91,24 +113,28 @@ def plan_days(spark: SparkSession, data_dir: str, store: TableStore, todo: list[
         if mine := [(number, run.run_id, run.full_refresh) for number, run in order if run.dataset == dataset]:
             ids = F.broadcast(spark.createDataFrame([(run_id,) for _, run_id, _ in mine], "run_id long"))
             steps = log_api_runs(store, dataset, pages.join(ids, "run_id", "left_semi"), entries.join(ids, "run_id", "left_semi"), mine, before)
-        loaded[dataset] = rows_by_day(store, before, steps, ends)
-        counts.append(dict(map(tuple, loaded[dataset].groupBy("_day").count().collect())))
+        # Counted and joined below; kept once per row, not once per day.
+        loaded[dataset] = rows_with_days(store, before, steps, ends).persist()
+        counts.append(count_by_day(loaded[dataset], len(days)))
         marks.append([table.mark for table in tables_by_day(before, steps, ends)])
         failed |= {step.number for step in steps if step.failed}
         published += [(step.number, dataset, step.run_id, step.table[1:]) for step in steps if not step.failed]
     runs_of = {day: [number for number, run in order if run.day == day] for day in days}
     years = {i: int(day[:4]) for i, day in enumerate(days) if failed.isdisjoint(runs_of[day])}
-    folder, n_features = f"features/{uuid.uuid4().hex}", {}
+    folder, n_features = f"features/{uuid.uuid4().hex}", []
     if years:
-        features_by_day(spark, data_dir, loaded, years).hint("rebalance", "_day").write.partitionBy("_day").parquet(f"{store.root}/{folder}")
-        written = spark.read.schema("timestamp timestamp, _day int").parquet(f"{store.root}/{folder}")
-        n_features = dict(map(tuple, written.groupBy("_day").count().collect()))
+        readings = loaded["flagged"] = flagged_readings(spark, data_dir, loaded["temperature"], years).persist()
+        n_features = count_by_day(readings, len(days))
+        features = features_by_day(readings, loaded["coefficient"], years)
+        features.hint("rebalance", "_day").write.partitionBy("_day").parquet(f"{store.root}/{folder}")
+    for rows in loaded.values():
+        rows.unpersist()
     kept, noted = closed.note["days"][-1][5] if closed else 0, []
     by_number = {number: run for number, *run in published}
     for i, (day, numbers) in enumerate(runs_of.items()):
-        kept = n_features.get(i, 0) if i in years else kept
+        kept = n_features[i] if i in years else kept
         noted.append({
-            "ledger": [day, len(numbers), len(failed.intersection(numbers)), *(c.get(i, 0) for c in counts), kept, *(m[i] for m in marks)],
+            "ledger": [day, len(numbers), len(failed.intersection(numbers)), *(c[i] for c in counts), kept, *(m[i] for m in marks)],
             "runs": [by_number[number] for number in numbers if number in by_number],
             "features": ([("all", f"{folder}/_day={i}")] if kept else []) if i in years else None,
         })

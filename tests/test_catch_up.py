@@ -89,3 +89,36 @@ def test_missed_days_are_read_in_one_pass(spark, folder, monkeypatch):
     monkeypatch.setattr(job, "log_api_runs", counted)
     assert job.catch_up(spark, folder, TableStore(spark, f"{folder}/store")).count() == 4
     assert sorted(passes) == ["coefficient", "temperature"]  # not one for each of eight runs
+
+
+def test_features_of_all_days_are_built_from_rows_read_once(spark, folder, monkeypatch):
+    plans, build = [], job.features_by_day
+
+    def watched(*args):
+        features = build(*args)
+        plans.append(features._jdf.queryExecution().withCachedData().collectLeaves())
+        return features
+
+    monkeypatch.setattr(job, "features_by_day", watched)
+    store = TableStore(spark, f"{folder}/store")
+    ledger = job.catch_up(spark, folder, store).orderBy("day").collect()
+    sources = [plans[0].apply(i).nodeName() for i in range(plans[0].size())]
+    assert sources.count("InMemoryRelation") == 2 and not [name for name in sources if "parquet" in name or "LogicalRelation" in name]
+    assert store.read_from(store.latest_set(RUN_SET), STORED_TABLES[-1]).count() == ledger[-1].n_features
+
+
+def test_counts_follow_rows_that_come_and_go(spark):
+    rows = spark.createDataFrame([(0, 3, "a"), (0, 1, None), (2, 3, "a"), (2, 5, "b")], "_from int, _until int, name string")
+    assert job.count_by_day(rows, 5) == [2, 1, 3, 1, 1]
+    assert job.count_by_day(rows.where("false"), 2) == [0, 0]
+    assert sorted(r._day for r in job.each_day(rows).collect()) == [0, 0, 1, 2, 2, 2, 3, 4]
+
+
+def test_holidays_that_meet_double_a_midnight_reading_in_its_year_only(spark, folder):
+    readings = spark.createDataFrame([(0, 2, dt.datetime(2025, 1, 1)), (0, 2, None)], "_from int, _until int, timestamp timestamp")
+    spark.createDataFrame([("Noel", "A", dt.date(2024, 12, 21), dt.date(2025, 1, 5))], "nom_vacances string, zone string, start_date date, end_date date").write.mode(
+        "overwrite").parquet(f"{folder}/school_periods.parquet")
+    flagged = job.flagged_readings(spark, folder, readings, {0: 2024, 1: 2025})
+    assert job.count_by_day(flagged, 2) == [2, 3]
+    found = job.each_day(flagged).where("timestamp IS NOT NULL").select("_day", "fr_holiday", "is_public_holiday").collect()
+    assert sorted((r[0], r[1], int(r[2])) for r in found) == [(0, "000", 0), (1, "000", 1), (1, "100", 0)]
