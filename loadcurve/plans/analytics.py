profile_coverage: parse each record's text once

Symptom: The job took 503 CPU seconds per GB to count slots, nearly all of it in the scan.
Evidence: The plan parsed every instant three times and cleaned every sub-profile twice, because the conditions on them ran as a filter at the scan, before the values themselves were computed.
Fix: The conditions are checked while the de-duplicated slots are counted, and the distinct count, which the de-duplication makes needless, is a plain count.
Effect: at 1 GB of input CPU 750 -> 457 s, shuffle 0.22 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 53 -> 28 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 3415 -> 1965 s, shuffle 1.31 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 50 -> 29 s, peak JVM execution memory of a task 336 -> 370 MB; with hot keys, at 1 GB of input CPU 740 -> 521 s, shuffle 0.21 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 51 -> 33 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -32,8 +32,10 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduped_temperatures(spark, data_dir).where(F.col("timestamp").isNotNull())
 
 
-def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile_series(spark, data_dir).where(F.col("timestamp").isNotNull() & F.col("sous_profil").isNotNull())
+def _profiles(spark: SparkSession, data_dir: str, nulls: bool = False) -> DataFrame:
+    """The series of every sub-profile; ``nulls`` keeps the rows without an instant or a sub-profile."""
+    series = profile_series(spark, data_dir)
+    return series if nulls else series.where(F.col("timestamp").isNotNull() & F.col("sous_profil").isNotNull())
 
 
 # -- temperatures ------------------------------------------------------------------
@@ -252,10 +254,12 @@ def top_variable_profiles(spark: SparkSession, data_dir: str, k: int = 10, min_v
 
 def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sub-profile and month, present half-hour slots versus the month's 48 x days."""
-    series = _profiles(spark, data_dir).where(is_on_grid("timestamp"))
-    monthly = series.groupBy("sous_profil", F.trunc("timestamp", "month").alias("month")).agg(
-        F.count_distinct("timestamp").alias("present")
-    )
+    # Conditions on the instant or sub-profile are checked while counting: Spark would run a filter on
+    # them at the scan, and parse each record's text again for every condition.
+    slot = is_on_grid("timestamp") & F.col("sous_profil").isNotNull()
+    monthly = _profiles(spark, data_dir, nulls=True).groupBy("sous_profil", F.trunc("timestamp", "month").alias("month")).agg(
+        F.count_if(slot).alias("present")  # the series has each instant once
+    ).where(F.col("present") > 0)
     expected = (F.dayofmonth(F.last_day("month")) * 48).cast("bigint")
     return monthly.select(
         "sous_profil", "month", "present", expected.alias("expected"), (F.col("present") / expected).alias("coverage")

@@ -111,3 +111,17 @@ def test_revisions_shuffle_the_records_once_and_sums_once(spark, scratch):
     exchanges = [line for line in _plan(found).splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 2
     assert sorted(tuple(r)[1:] for r in found.collect()) == [("", 2, 1, None, None), ("P", 5, 3, 0.0, 2.0)]
+
+
+def test_coverage_parses_each_record_once(spark, scratch):
+    noon, one = "2024-02-01T12:00:00Z", "2024-02-01T13:00:00+01:00"  # the same instant
+    rows = [  # made up for the test: repeated, off-grid, unreadable and missing instants, keys in several spellings
+        (1, noon, "P"), (1, noon, "P"), (2, one, " p "), (3, "2024-02-01T12:30:00Z", "P"), (4, "2024-02-01T12:10:00Z", "P"), (5, "noon", "P"),
+        (6, None, "P"), (7, noon, None), (8, None, None), (9, "2024-03-01T12:10:00Z", "P"), (10, "2024-03-31T23:30:00Z", ""), (11, "noon", "Q")]
+    df = spark.createDataFrame(rows, "record_id long, horodate string, sous_profil string").selectExpr("*", "1.0D AS coefficient_ajuste")
+    df.write.parquet(f"{scratch}/coefficient_records.parquet")
+    found = analytics.profile_coverage(spark, scratch)
+    plan = _plan(found)
+    assert plan.count("gettimestamp(") == 1 and plan.count("regexp_replace(") == 1
+    assert sorted((r.sous_profil, str(r.month), r.present, r.expected) for r in found.collect()) == [
+        ("", "2024-03-01", 1, 1488), ("P", "2024-02-01", 2, 1392)]
